@@ -44,3 +44,8 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
         for s in fs.listStatus(p)
         if s.isFile() and not str(s.getPath().getName()).startswith(("_", "."))
     )
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
