@@ -4,9 +4,10 @@ Spark's exact percentile aggregates keep a map of every distinct value in one
 buffer, which has no size bound on a large table. :func:`ranked_values` instead
 finds the values at chosen ranks by selection:
 
-1. One aggregate counts the values and builds a quantile sketch (Spark's
-   ``percentile_approx``, merged from per-task sketches) read at a fixed grid of
-   probabilities.
+1. One aggregate counts the values and their approximate distinct count. A
+   column with few distinct values goes straight to step 3. Otherwise a
+   quantile sketch (Spark's ``percentile_approx``, merged from per-task
+   sketches) is read at a fixed grid of probabilities.
 2. The grid gives, for each wanted rank, a value range that should contain it;
    one more aggregate counts the values below and inside each range, which
    proves the rank really lies inside (a range that fails is widened back).
@@ -83,7 +84,6 @@ def ranked_values(
         F.count(c).alias("n"),
         (F.count_if(F.isnan(c)) if floating else F.lit(0)).alias("n_nan"),
         F.approx_count_distinct(F.when(number, c)).alias("distinct"),
-        F.percentile_approx(F.when(number, c), probs, accuracy).alias("grid"),
     ).first()
     n, m = int(first["n"]), int(first["n"]) - int(first["n_nan"])
     ranks = list(ranks_of(n, m))
@@ -98,7 +98,8 @@ def ranked_values(
         return n, m, values
 
     pending = list(targets.values())
-    grids = {id(t): first["grid"] for t in pending}
+    # The sketch is only built for columns with too many distinct values to read off directly.
+    grids = {id(t): None for t in pending}
     few_distinct = {id(t): first["distinct"] is not None and first["distinct"] * 2 <= collect_limit for t in pending}
     for _ in range(MAX_ROUNDS):
         small = [t for t in pending if t.inside <= collect_limit or few_distinct[id(t)]]
