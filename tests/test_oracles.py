@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference statement on the smallest data folder."""
+"""Each job against its expected result written as DuckDB SQL, on the smallest data folder."""
 
 import pytest
 
@@ -33,7 +33,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, small_dir, job, sql):
+def test_job_matches_expected_sql(spark, small_dir, job, sql):
     got = job(spark, small_dir).collect()
     assert canonical(got) == canonical(duck(sql, small_dir))
 

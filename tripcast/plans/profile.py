@@ -105,7 +105,7 @@ def iqr_filter_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept
 
 
-# Reference statements in DuckDB SQL over the raw ``taxi_trips`` table, used by tests.
+# Expected results as DuckDB SQL over the raw ``taxi_trips`` table, used by tests.
 def correlation_sql(base_sql: str, columns=tuple(S.NUMERIC_COLUMNS)) -> str:
     """Pairwise correlations over ``base_sql``, pair-complete rows only, NaN for undefined mapped to null."""
     parts = []

@@ -34,7 +34,7 @@ def payment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(report, f"{out}/records", reports.PAYMENT_SCHEMA, "payment_type")
 
 
-# The hourly report as DuckDB SQL over ``taxi_trips``, used by tests as the reference result.
+# The hourly report as DuckDB SQL over ``taxi_trips``, used by tests as the expected result.
 HOURLY_DURATION_SQL = f"""
 WITH silver AS ({STANDARD_SILVER_SQL}),
 d AS (

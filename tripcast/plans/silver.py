@@ -83,7 +83,7 @@ def standard_silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Standard silver written as DuckDB SQL over the raw ``taxi_trips`` table: the
-# reference statement that tests compare the Spark cleaning with.
+# statement that tests compare the Spark cleaning with.
 STANDARD_SILVER_SQL = """
 SELECT * FROM (
   SELECT t.*,

@@ -72,7 +72,7 @@ def training_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.cap_rows(standard_silver_of(spark, data_dir), 50_000)
 
 
-# Reference statements in DuckDB SQL over the raw tables, used by tests.
+# Expected results as DuckDB SQL over the raw tables, used by tests.
 _BRONZE = ", ".join(S.BRONZE_COLUMNS)
 TRIP_DURATION_SQL = """
 SELECT *, (floor(epoch_us(tpep_dropoff_datetime) / 1e6)

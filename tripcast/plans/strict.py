@@ -152,7 +152,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "stage string, n_rows bigint")
 
 
-# Reference statements in DuckDB SQL over the raw ``taxi_trips`` table, used by
+# Expected results as DuckDB SQL over the raw ``taxi_trips`` table, used by
 # tests to check the strict cleaning. They spell out the rank rule of exact
 # quartiles (position ceil(p * n) from 1) rather than rely on an engine's own.
 STRICT_FILTERED_SQL = """
