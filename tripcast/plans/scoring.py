@@ -1,6 +1,7 @@
 """Batch scoring: validate raw requests, estimate durations, log every scored request.
 
-The model is loaded once per run. Scored requests are written once to a
+The model is loaded once per run. Requests are parsed once into a stage
+table, from which the valid rows and the rejects are split. Scored requests are written once to a
 responses folder with their log ids and creation time; the log append and the
 returned estimates both read that folder, so inference runs once and a
 retried task cannot hand out different ids. Invalid requests go, with their
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 
 from tripcast import schema as S
 from tripcast.operators import model, records, requests
+from tripcast.plans.requests import staged_parse
 from tripcast.sources import prediction_log
+from tripcast.workspace import new_work_dir
 
 RESPONSE_COLUMNS = ["request_id", *S.REQUEST_FIELDS, "estimated_duration"]
 
@@ -53,10 +56,15 @@ def score_batch(
     *,
     version: str = S.MODEL_VERSION,
     now: dt.datetime | None = None,
+    stage_path: str | None = None,
 ) -> DataFrame:
-    """Score ``request_rows``; append to the log and the rejects; return one estimate per valid request."""
+    """Score ``request_rows``; append to the log and the rejects; return one estimate per valid request.
+
+    The parsed requests are staged at ``stage_path`` (a fresh work folder by default).
+    """
     fitted = model.load_model(model_path)
-    parsed = requests.parse_requests(request_rows)
+    stage_path = stage_path or f"{new_work_dir(spark, 'score-batch')}/parsed"
+    parsed = staged_parse(spark, request_rows, stage_path)
     stamped = scored_records(fitted, parsed, prediction_log.next_id(spark, log_path), version, now or records.utc_now())
     stamped.write.mode("overwrite").parquet(responses_path)
     written = spark.read.parquet(responses_path)
