@@ -87,3 +87,30 @@ def test_failed_refresh_keeps_old_outputs(spark, small_dir, scratch):
     assert sorted(os.listdir(model_path)) == before
     again = refresh.refresh(spark, f"{small_dir}/taxi_trips.parquet", silver_path, model_path, retry_delay=0.0)
     assert again.silver_rows == first.silver_rows
+
+
+def test_scoring_stream_restarts_without_repeats(spark, small_dir, scratch):
+    from tripcast.operators import features, model, requests
+    from tripcast.plans.silver import standard_silver_of
+    from tripcast.streaming.scoring import run_scoring_stream
+
+    rows = features.select_features(standard_silver_of(spark, small_dir))
+    model.save_model(model.train_forest(rows, num_trees=5, max_depth=4), f"{scratch}/model")
+    log_path = f"{scratch}/log"
+    prediction_log.append_log(spark.read.parquet(f"{small_dir}/eta_predictions.parquet"), log_path)
+    raw = spark.read.parquet(f"{small_dir}/trip_requests.parquet")
+    landing = f"{scratch}/landing"
+    args = (f"{scratch}/model", log_path, f"{scratch}/rejects", f"{scratch}/responses", f"{scratch}/ckpt")
+    for i, part in enumerate(raw.randomSplit([0.5, 0.5], seed=3)):
+        part.coalesce(1).write.parquet(f"{landing}/arrival{i}")
+        run_scoring_stream(spark, f"{landing}/arrival*", *args)
+    out = run_scoring_stream(spark, f"{landing}/arrival*", *args)
+    parsed = requests.parse_requests(raw).cache()
+    n_valid = parsed.where("is_valid").count()
+    assert out.count() == n_valid
+    log = prediction_log.read_log(spark, log_path)
+    seed = spark.read.parquet(f"{small_dir}/eta_predictions.parquet").count()
+    assert log.count() == seed + n_valid
+    assert log.select("id").distinct().count() == log.count()
+    rejects = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/rejects")
+    assert rejects.count() == raw.count() - n_valid

@@ -8,9 +8,8 @@ failure replaces its own sub-folders, so no row is lost or written twice.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripcast import schema as S
 from tripcast.operators import model, records, requests
@@ -35,16 +34,22 @@ def run_scoring_stream(
     """Score every request that has arrived at ``source``; returns all responses written so far."""
     fitted = model.load_model(model_path)
     raw = stream_parquet(spark, source, S.REQUEST_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    # The log is scanned for its largest id once per start; later batches continue from
+    # the largest id the previous batch wrote, so no batch rescans the growing log.
+    counter = {"next": prediction_log.next_id(spark, log_path)}
 
     def score(batch: DataFrame, batch_id: int) -> None:
         tag = f"{stream_name}-{batch_id:012d}"
         parsed = requests.parse_requests(batch).persist()
         try:
             now = records.utc_now()
-            stamped = scored_records(fitted, parsed, prediction_log.next_id(spark, log_path), version, now)
+            stamped = scored_records(fitted, parsed, counter["next"], version, now)
             stamped.write.mode("overwrite").parquet(f"{responses_path}/{tag}")
             written = spark.read.parquet(f"{responses_path}/{tag}")
+            top = written.agg(F.max("id")).first()[0]
             prediction_log.write_log_batch(written, log_path, tag)
+            if top is not None:
+                counter["next"] = int(top) + 1
             requests.request_rejects(parsed).write.mode("overwrite").parquet(f"{rejects_path}/{tag}")
         finally:
             parsed.unpersist()
