@@ -52,9 +52,12 @@ def test_duration_ignores_session_zone(spark, edge):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         got = {r.trip_id: r.duration_minutes for r in cleaning.with_duration(edge).collect()}
+        exact = {r.trip_id: r.duration_minutes for r in reports.positive_durations(edge).collect()}
+        hours = {r.trip_id: r.pickuphour for r in cleaning.with_time_features(edge).collect()}
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
-    assert got[len(EDGE_TRIPS) - 1] == 80.0
+    last = len(EDGE_TRIPS) - 1
+    assert got[last] == 80.0 and exact[last] == 80.0 and hours[last] == 1
 
 
 def test_standard_and_strict_filters(edge):

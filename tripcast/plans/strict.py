@@ -99,16 +99,24 @@ def deduplicated_strict(spark: SparkSession, data_dir: str, name: str) -> Strict
     return write_strict_stage(spark, table_path(data_dir, TRIPS), new_work_dir(spark, name))
 
 
-def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows before and after removing repeated strict rows, and how many were removed."""
-    stage = deduplicated_strict(spark, data_dir, "duplicate-report")
-    copies = spark.read.parquet(stage.path)
-    return copies.agg(
+def duplicate_counts(filtered: DataFrame) -> DataFrame:
+    """One row: rows before and after removing rows repeated in every column, and the difference.
+
+    One shuffle: a grouping on all columns with copy counts (partial per task),
+    then a global sum and count of the groups.
+    """
+    groups = filtered.groupBy(*filtered.columns).agg(F.count(F.lit(1)).alias(COPIES))
+    return groups.agg(
         F.coalesce(F.sum(COPIES), F.lit(0)).cast("bigint").alias("rows_before"),
         F.count(F.lit(1)).alias("rows_after"),
     ).select("rows_before", "rows_after", (F.col("rows_before") - F.col("rows_after")).alias("duplicates_removed"))
 
 
+def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows before and after removing repeated strict rows, and how many were removed."""
+    return duplicate_counts(cleaning.strict_filtered(files.read_trips(spark, table_path(data_dir, TRIPS))))
+
+
 PASS_SCHEMA = T.StructType(
     [
         T.StructField("pass_no", T.IntegerType()),
