@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import trip, trips_df, ts
+from tripdata import trip, trips_df, ts
 from tripcast.operators import cleaning, reports
 
 T0 = "2025-01-05 10:00:00"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import canonical, duck
+from tripdata import canonical, duck
 from tripcast.plans import profile, reports, silver, steps, strict
 
 CASES = [

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from conftest import trip, trips_df, ts
+from tripdata import trip, trips_df, ts
 from tripcast.functions.hashing import fraction_threshold
 from tripcast.operators import sampling
 

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import canonical
+from tripdata import canonical
 from tripcast import schema as S
 from tripcast.operators import cleaning, reports
 from tripcast.plans import refresh, silver
