@@ -19,6 +19,7 @@ CASES = [
     (steps.preview, steps.PREVIEW_SQL),
     (steps.sample_rows, steps.SAMPLE_ROWS_SQL),
     (steps.training_cap, steps.TRAINING_CAP_SQL),
+    (steps.trip_quality_report, steps.TRIP_QUALITY_SQL),
     (silver.silver_standard, silver.STANDARD_SILVER_SQL),
     (strict.silver_strict_exact, strict.STRICT_EXACT_SQL),
     (strict.duplicate_report, strict.DUPLICATE_REPORT_SQL),

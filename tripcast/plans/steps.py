@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast import schema as S
-from tripcast.operators import cleaning, profiling, reports, sampling
+from tripcast.operators import cleaning, profiling, quality, reports, sampling
 from tripcast.plans.silver import STANDARD_SILVER_SQL, standard_silver_of
 from tripcast.plans.tables import TRIPS, table_path
 from tripcast.sources import files
@@ -67,6 +67,11 @@ def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sample_by_key(standard_silver_of(spark, data_dir), 0.1, 42)
 
 
+def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw trips each cleaning rule acts on, one row per check."""
+    return quality.quality_counts(raw_trips(spark, data_dir))
+
+
 def training_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50,000 standard silver rows in trip id order."""
     return sampling.cap_rows(standard_silver_of(spark, data_dir), 50_000)
@@ -124,3 +129,28 @@ TRAINING_CAP_SQL = f"SELECT * FROM ({STANDARD_SILVER_SQL}) s ORDER BY {_SILVER_F
 SAMPLE_ROWS_SQL = f"""
 SELECT * FROM ({STANDARD_SILVER_SQL}) s WHERE md5('42:' || CAST(trip_id AS VARCHAR)) < '1999999a'
 """
+TRIP_QUALITY_SQL = """
+WITH t AS (
+  SELECT *, (floor(epoch_us(tpep_dropoff_datetime) / 1e6)
+             - floor(epoch_us(tpep_pickup_datetime) / 1e6)) / 60 AS m
+  FROM taxi_trips
+), c AS (
+  SELECT count(*) AS rows,
+         count(*) FILTER (WHERE tpep_dropoff_datetime IS NULL) AS missing_dropoff,
+         count(*) FILTER (WHERE m <= 0) AS non_positive_duration,
+         count(*) FILTER (WHERE epoch_us(tpep_pickup_datetime) % 1000000 <> 0
+                            OR epoch_us(tpep_dropoff_datetime) % 1000000 <> 0) AS sub_second_time,
+         count(*) FILTER (WHERE trip_distance IS NULL OR isnan(trip_distance)) AS missing_distance,
+         count(*) FILTER (WHERE trip_distance <= 0) AS non_positive_distance,
+         count(*) FILTER (WHERE trip_distance > 200 AND NOT isnan(trip_distance)) AS distance_over_limit,
+         count(*) FILTER (WHERE passenger_count IS NULL) AS missing_meter_details,
+         count(*) FILTER (WHERE passenger_count = 0) AS zero_passengers,
+         count(*) FILTER (WHERE payment_type IS NULL) AS missing_payment_type,
+         count(*) FILTER (WHERE total_amount < 0) AS negative_total
+  FROM t
+)
+SELECT check_name, CAST(n_rows AS BIGINT) AS n_rows
+FROM c UNPIVOT (n_rows FOR check_name IN (rows, missing_dropoff, non_positive_duration, sub_second_time,
+  missing_distance, non_positive_distance, distance_over_limit, missing_meter_details, zero_passengers,
+  missing_payment_type, negative_total))
+"""
