@@ -3,7 +3,7 @@
 import pytest
 
 from tripdata import canonical, duck
-from tripcast.plans import profile, reports, silver, steps, strict
+from tripcast.plans import profile, reports, silver, steps, storage, strict
 
 CASES = [
     (reports.hourly_duration_report, reports.HOURLY_DURATION_SQL),
@@ -21,6 +21,12 @@ CASES = [
     (steps.training_cap, steps.TRAINING_CAP_SQL),
     (steps.trip_quality_report, steps.TRIP_QUALITY_SQL),
     (silver.silver_standard, silver.STANDARD_SILVER_SQL),
+    (storage.scan_bronze, storage.SCAN_BRONZE_SQL),
+    (storage.scan_silver, silver.STANDARD_SILVER_SQL),
+    (storage.sink_parquet, silver.STANDARD_SILVER_SQL),
+    (storage.sink_parquet_single, silver.STANDARD_SILVER_SQL),
+    (storage.sink_jdbc, silver.STANDARD_SILVER_SQL),
+    (storage.create_tables, silver.STANDARD_SILVER_SQL),
     (strict.silver_strict_exact, strict.STRICT_EXACT_SQL),
     (strict.duplicate_report, strict.DUPLICATE_REPORT_SQL),
     (strict.outlier_fences, strict.OUTLIER_FENCES_SQL),

@@ -49,3 +49,15 @@ def create_log_table(spark: SparkSession, name: str, path: str) -> None:
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
         f"OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'"
     )
+
+
+def create_silver_table(spark: SparkSession, name: str, path: str) -> None:
+    """Register a typed silver table at ``path`` if no table of that name exists."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in S.SILVER_SCHEMA.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{path}'")
+
+
+def ensure_tables(spark: SparkSession, silver_name: str, silver_path: str, log_name: str, log_path: str) -> None:
+    """Create the typed silver and prediction-log tables if absent; existing tables are left alone."""
+    create_silver_table(spark, silver_name, silver_path)
+    create_log_table(spark, log_name, log_path)
