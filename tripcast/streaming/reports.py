@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from tripcast.operators import reports
 from tripcast.plans.tables import TRIPS, table_path
-from tripcast.sources import files
 from tripcast.streaming.silver import standard_silver_stream
-from tripcast.streaming.sources import run_until_caught_up
+from tripcast.streaming.sources import run_until_caught_up, start
 from tripcast.workspace import new_work_dir
 
 REPORTS = {
@@ -37,7 +36,7 @@ def running_report(silver: DataFrame, kind: str) -> DataFrame:
     raise ValueError(f"unknown report {kind!r}")
 
 
-def run_report_stream(
+def report_writer(
     spark: SparkSession,
     source: str,
     kind: str,
@@ -45,19 +44,42 @@ def run_report_stream(
     checkpoint: str,
     *,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Bring the published report at ``target`` up to date with everything at ``source``."""
-    key, schema = REPORTS[kind]
+):
+    """The stream that republishes report ``kind`` at ``target`` after every micro-batch."""
+    _, schema = REPORTS[kind]
     plan = running_report(standard_silver_stream(spark, source, max_files_per_trigger=max_files_per_trigger), kind)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.select(*schema.fieldNames()).write.mode("overwrite").parquet(target)
 
-    writer = plan.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    run_until_caught_up(writer)
+    return plan.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+
+
+def read_report(spark: SparkSession, kind: str, target: str) -> DataFrame:
+    """The published report, ordered by its key."""
+    key, schema = REPORTS[kind]
     return reports.order_report(spark.read.schema(schema).parquet(target), key)
 
 
+def start_report_stream(spark: SparkSession, source: str, kind: str, target: str, checkpoint: str, interval: str):
+    """Keep report ``kind`` current, one micro-batch every ``interval``; returns the query handle."""
+    return start(report_writer(spark, source, kind, target, checkpoint), interval)
+
+
+def run_report_stream(
+    spark: SparkSession,
+    source: str,
+    kind: str,
+    target: str,
+    checkpoint: str,
+    *,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Bring the published report at ``target`` up to date with everything at ``source``."""
+    run_until_caught_up(report_writer(spark, source, kind, target, checkpoint, max_files_per_trigger=max_files_per_trigger))
+    return read_report(spark, kind, target)
+
+
 def avg_duration_by_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly report maintained by a stream over the data folder's trips."""
     work = new_work_dir(spark, "hourly-stream")

@@ -15,10 +15,10 @@ from tripcast import schema as S
 from tripcast.operators import model, records, requests
 from tripcast.plans.scoring import responses_of, scored_records
 from tripcast.sources import prediction_log
-from tripcast.streaming.sources import run_until_caught_up, stream_parquet
+from tripcast.streaming.sources import run_until_caught_up, start, stream_parquet
 
 
-def run_scoring_stream(
+def scoring_writer(
     spark: SparkSession,
     source: str,
     model_path: str,
@@ -30,8 +30,8 @@ def run_scoring_stream(
     stream_name: str = "scoring",
     version: str = S.MODEL_VERSION,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Score every request that has arrived at ``source``; returns all responses written so far."""
+):
+    """The stream that scores arriving requests into the log, the rejects and the responses."""
     fitted = model.load_model(model_path)
     raw = stream_parquet(spark, source, S.REQUEST_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     # The log is scanned for its largest id once per start; later batches continue from
@@ -54,6 +54,33 @@ def run_scoring_stream(
         finally:
             parsed.unpersist()
 
-    writer = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(score)
+    return raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(score)
+
+
+def start_scoring_stream(spark: SparkSession, *args, interval: str, **kwargs):
+    """Score requests continuously, one micro-batch every ``interval``; returns the query handle.
+
+    Takes the arguments of :func:`scoring_writer`.
+    """
+    return start(scoring_writer(spark, *args, **kwargs), interval)
+
+
+def run_scoring_stream(
+    spark: SparkSession,
+    source: str,
+    model_path: str,
+    log_path: str,
+    rejects_path: str,
+    responses_path: str,
+    checkpoint: str,
+    **options,
+) -> DataFrame:
+    """Score every request that has arrived at ``source``; returns all responses written so far.
+
+    ``options`` are those of :func:`scoring_writer` (stream name, model version, files per batch).
+    """
+    writer = scoring_writer(
+        spark, source, model_path, log_path, rejects_path, responses_path, checkpoint, **options
+    )
     run_until_caught_up(writer)
     return responses_of(spark.read.option("recursiveFileLookup", "true").parquet(responses_path))

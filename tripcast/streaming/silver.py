@@ -14,7 +14,7 @@ from tripcast import schema as S
 from tripcast.operators import cleaning
 from tripcast.plans.tables import TRIPS, table_path
 from tripcast.sources import files
-from tripcast.streaming.sources import run_until_caught_up, stream_parquet
+from tripcast.streaming.sources import run_until_caught_up, start, stream_parquet
 from tripcast.workspace import new_work_dir
 
 
@@ -24,13 +24,27 @@ def standard_silver_stream(spark: SparkSession, source: str, *, max_files_per_tr
     return cleaning.standard_silver(raw)
 
 
+def silver_writer(plan: DataFrame, target: str, checkpoint: str):
+    """Append-mode Parquet sink for cleaned rows, exactly once through its checkpoint."""
+    return (
+        plan.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .option("path", target)
+        .outputMode("append")
+    )
+
+
+def start_silver_stream(spark: SparkSession, source: str, target: str, checkpoint: str, interval: str):
+    """Run the cleaning continuously, one micro-batch every ``interval``; returns the query handle."""
+    return start(silver_writer(standard_silver_stream(spark, source), target, checkpoint), interval)
+
+
 def run_silver_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str, *, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Clean whatever has arrived at ``source`` into ``target``; returns the appended table read back."""
     plan = standard_silver_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    writer = plan.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", target)
-    run_until_caught_up(writer.outputMode("append"))
+    run_until_caught_up(silver_writer(plan, target, checkpoint))
     return files.read_silver(spark, target)
 
 

@@ -20,9 +20,17 @@ def stream_parquet(spark: SparkSession, path: str, schema, *, max_files_per_trig
     return reader.parquet(path)
 
 
+def start(writer, interval: str | None = None):
+    """Start a stream and return its handle: every ``interval`` (e.g. "1 minute") when given,
+    otherwise only over what has arrived so far."""
+    if interval:
+        return writer.trigger(processingTime=interval).start()
+    return writer.trigger(availableNow=True).start()
+
+
 def run_until_caught_up(writer, *, timeout_s: float | None = None) -> None:
     """Start a stream that processes everything available now, in as many batches as it takes, then stops."""
-    query = writer.trigger(availableNow=True).start()
+    query = start(writer)
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
