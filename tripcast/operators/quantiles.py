@@ -68,24 +68,29 @@ def ranked_values(
     *,
     accuracy: int = DEFAULT_ACCURACY,
     collect_limit: int = DEFAULT_COLLECT_LIMIT,
+    row_count: list | None = None,
 ) -> tuple[int, int, list]:
     """Values at chosen ranks of ``column`` in ascending order, nulls left out.
 
     ``ranks_of(n, m)`` receives the count of non-null values ``n`` and of numbers
     (non-null, non-NaN) ``m`` and returns 1-based ranks over the ascending order in
     which NaN comes last. Returns ``(n, m, values)`` with ``None`` for a rank
-    outside 1..n and NaN for a rank above m.
+    outside 1..n and NaN for a rank above m. When ``row_count`` is a list, the
+    number of rows of ``df`` (nulls included) is appended to it, from the same pass.
     """
     c = F.col(column)
     floating = _is_floating(df, column)
     number = (c.isNotNull() & ~F.isnan(c)) if floating else c.isNotNull()
     probs = [k / GRID for k in range(GRID + 1)]
     first = df.agg(
+        F.count(F.lit(1)).alias("rows"),
         F.count(c).alias("n"),
         (F.count_if(F.isnan(c)) if floating else F.lit(0)).alias("n_nan"),
         F.approx_count_distinct(F.when(number, c)).alias("distinct"),
     ).first()
     n, m = int(first["n"]), int(first["n"]) - int(first["n_nan"])
+    if row_count is not None:
+        row_count.append(int(first["rows"]))
     ranks = list(ranks_of(n, m))
     values: list = [None] * len(ranks)
     targets: dict[int, _Target] = {}
@@ -232,3 +237,12 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     accuracy = max(1, int(round(1.0 / relative_error))) if relative_error > 0 else DEFAULT_ACCURACY
     row = df.agg(*[F.percentile_approx(col, list(probs), accuracy).alias(col) for col in columns]).first()
     return {col: row[col] for col in columns}
+
+
+def approx_quantiles_with_rows(df: DataFrame, column: str, probs: Sequence[float], relative_error: float = 0.01):
+    """Sketch quantiles of one column and the row count of ``df``, in one pass."""
+    accuracy = max(1, int(round(1.0 / relative_error)))
+    row = df.agg(
+        F.percentile_approx(column, list(probs), accuracy).alias("q"), F.count(F.lit(1)).alias("rows")
+    ).first()
+    return row["q"], int(row["rows"])
