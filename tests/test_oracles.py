@@ -58,3 +58,19 @@ def test_preview_keeps_order(spark, small_dir):
     got = [tuple(r) for r in steps.preview(spark, small_dir).collect()]
     want = duck(steps.PREVIEW_SQL, small_dir)
     assert [g[0] for g in got] == [w[0] for w in want]
+
+
+def test_json_records_keep_null_fields(spark, data_root):
+    import glob
+    import json
+
+    from tripcast.operators import reports as report_ops
+    from tripcast.plans.silver import standard_silver_of
+    from tripcast.sources import files
+    from tripcast.workspace import new_work_dir
+
+    path = f"{new_work_dir(spark, 'json-test')}/records"
+    files.write_json(report_ops.payment_analysis(standard_silver_of(spark, f"{data_root}/odd")), path)
+    records = [json.loads(line) for f in glob.glob(f"{path}/part-*.json") for line in open(f)]
+    assert all(set(r) == {"payment_type", "total_trips", "avg_duration"} for r in records)
+    assert any(r["payment_type"] is None for r in records)

@@ -33,8 +33,8 @@ def write_parquet(df: DataFrame, path: str, *, files: int | None = None, source:
 
 
 def write_json(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with one JSON object per row, fields named as the columns."""
-    df.write.mode("overwrite").json(path)
+    """Replace ``path`` with one JSON object per row, every field named as its column (nulls written)."""
+    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
 def read_json(spark: SparkSession, path: str, schema) -> DataFrame:
