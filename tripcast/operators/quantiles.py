@@ -39,15 +39,25 @@ MAX_ROUNDS = 12
 
 @dataclass
 class _Target:
+    key: int  # index of the target's column
     rank: int  # 1-based rank among the column's numbers (NaN excluded)
     lo: object = None  # inclusive lower bound of the range holding the rank; None is unbounded
     hi: object = None  # inclusive upper bound; None is unbounded
     below: int = 0  # numbers strictly below ``lo``
     inside: int = 0  # numbers within [lo, hi]
+    few_distinct: bool = False
+    grid: list | None = None
     value: object = None
     done: bool = False
 
 
+@dataclass
+class _Column:
+    name: str
+    c: Column
+    number: Column
+
+
 def _is_floating(df: DataFrame, column: str) -> bool:
     return isinstance(df.schema[column].dataType, (T.DoubleType, T.FloatType))
 
@@ -61,6 +71,71 @@ def _in_range(c: Column, lo, hi) -> Column:
     return cond
 
 
+def ranked_values_many(
+    df: DataFrame,
+    requests: Sequence[tuple[str, Callable[[int, int], Sequence[int]]]],
+    *,
+    accuracy: int = DEFAULT_ACCURACY,
+    collect_limit: int = DEFAULT_COLLECT_LIMIT,
+) -> tuple[int, list[tuple[int, int, list]]]:
+    """:func:`ranked_values` for several columns at once, sharing every pass over ``df``.
+
+    ``requests`` pairs a column with its ``ranks_of``. Returns the row count of
+    ``df`` and one ``(n, m, values)`` per request.
+    """
+    cols = []
+    for name, _ in requests:
+        c = F.col(name)
+        number = (c.isNotNull() & ~F.isnan(c)) if _is_floating(df, name) else c.isNotNull()
+        cols.append(_Column(name, c, number))
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for k, (col, (name, _)) in enumerate(zip(cols, requests)):
+        aggs += [
+            F.count(col.c).alias(f"n{k}"),
+            (F.count_if(F.isnan(col.c)) if _is_floating(df, name) else F.lit(0)).alias(f"nan{k}"),
+            F.approx_count_distinct(F.when(col.number, col.c)).alias(f"d{k}"),
+        ]
+    first = df.agg(*aggs).first()
+    results, targets = [], []
+    for k, (_, ranks_of) in enumerate(requests):
+        n = int(first[f"n{k}"])
+        m = n - int(first[f"nan{k}"])
+        ranks = list(ranks_of(n, m))
+        values: list = [None] * len(ranks)
+        mine = {}
+        for i, r in enumerate(ranks):
+            if 1 <= r <= m:
+                mine[i] = _Target(key=k, rank=int(r), inside=m, few_distinct=first[f"d{k}"] * 2 <= collect_limit)
+                targets.append(mine[i])
+            elif m < r <= n:
+                values[i] = float("nan")
+        results.append((n, m, values, mine))
+
+    probs = [j / GRID for j in range(GRID + 1)]
+    pending = list(targets)
+    for _ in range(MAX_ROUNDS):
+        small = [t for t in pending if t.inside <= collect_limit or t.few_distinct]
+        if small:
+            _read_off(df, cols, small, collect_limit)
+        pending = [t for t in pending if not t.done]
+        if not pending:
+            break
+        missing = [t for t in pending if t.grid is None]
+        if missing:
+            _sketch(df, cols, missing, probs, accuracy, collect_limit)
+        _narrow(df, cols, pending, accuracy)
+        for t in pending:
+            t.grid = None
+    else:
+        raise RuntimeError(f"could not isolate ranks in {MAX_ROUNDS} rounds")
+    out = []
+    for n, m, values, mine in results:
+        for i, t in mine.items():
+            values[i] = t.value
+        out.append((n, m, values))
+    return int(first["rows"]), out
+
+
 def ranked_values(
     df: DataFrame,
     column: str,
@@ -78,85 +153,49 @@ def ranked_values(
     outside 1..n and NaN for a rank above m. When ``row_count`` is a list, the
     number of rows of ``df`` (nulls included) is appended to it, from the same pass.
     """
-    c = F.col(column)
-    floating = _is_floating(df, column)
-    number = (c.isNotNull() & ~F.isnan(c)) if floating else c.isNotNull()
-    probs = [k / GRID for k in range(GRID + 1)]
-    first = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(c).alias("n"),
-        (F.count_if(F.isnan(c)) if floating else F.lit(0)).alias("n_nan"),
-        F.approx_count_distinct(F.when(number, c)).alias("distinct"),
-    ).first()
-    n, m = int(first["n"]), int(first["n"]) - int(first["n_nan"])
+    rows, [(n, m, values)] = ranked_values_many(
+        df, [(column, ranks_of)], accuracy=accuracy, collect_limit=collect_limit
+    )
     if row_count is not None:
-        row_count.append(int(first["rows"]))
-    ranks = list(ranks_of(n, m))
-    values: list = [None] * len(ranks)
-    targets: dict[int, _Target] = {}
-    for i, r in enumerate(ranks):
-        if 1 <= r <= m:
-            targets[i] = _Target(rank=int(r), inside=m)
-        elif m < r <= n:
-            values[i] = float("nan")
-    if not targets:
-        return n, m, values
-
-    pending = list(targets.values())
-    # The sketch is only built for columns with too many distinct values to read off directly.
-    grids = {id(t): None for t in pending}
-    few_distinct = {id(t): first["distinct"] is not None and first["distinct"] * 2 <= collect_limit for t in pending}
-    for _ in range(MAX_ROUNDS):
-        small = [t for t in pending if t.inside <= collect_limit or few_distinct[id(t)]]
-        if small:
-            _read_off(df, c, number, small, collect_limit)
-        pending = [t for t in pending if not t.done]
-        if not pending:
-            break
-        missing = [t for t in pending if grids.get(id(t)) is None]
-        if missing:
-            _sketch(df, c, number, missing, probs, accuracy, collect_limit, grids, few_distinct)
-        _narrow(df, c, number, pending, grids, accuracy)
-        grids = {id(t): None for t in pending}
-    else:
-        raise RuntimeError(f"could not isolate ranks of {column} in {MAX_ROUNDS} rounds")
-    for i, t in targets.items():
-        values[i] = t.value
+        row_count.append(rows)
     return n, m, values
 
 
-def _sketch(df, c, number, targets, probs, accuracy, collect_limit, grids, few_distinct) -> None:
+def _sketch(df, cols, targets, probs, accuracy, collect_limit) -> None:
     """Sketch each target's current range (one aggregate for all of them)."""
     aggs = []
     for k, t in enumerate(targets):
-        inside = number & _in_range(c, t.lo, t.hi)
-        aggs.append(F.percentile_approx(F.when(inside, c), probs, accuracy).alias(f"g{k}"))
-        aggs.append(F.approx_count_distinct(F.when(inside, c)).alias(f"d{k}"))
+        col = cols[t.key]
+        inside = col.number & _in_range(col.c, t.lo, t.hi)
+        aggs.append(F.percentile_approx(F.when(inside, col.c), probs, accuracy).alias(f"g{k}"))
+        aggs.append(F.approx_count_distinct(F.when(inside, col.c)).alias(f"d{k}"))
     row = df.agg(*aggs).first()
     for k, t in enumerate(targets):
-        grids[id(t)] = row[f"g{k}"]
-        few_distinct[id(t)] = row[f"d{k}"] * 2 <= collect_limit
+        t.grid = row[f"g{k}"]
+        t.few_distinct = row[f"d{k}"] * 2 <= collect_limit
 
 
-def _narrow(df, c, number, targets, grids, accuracy) -> None:
+def _narrow(df, cols, targets, accuracy) -> None:
     """Shrink each target's range to the grid points around its rank, keeping only proven bounds."""
     proposals = []
     margin = 2.0 / accuracy
     for t in targets:
-        grid = grids[id(t)]
-        if not grid:
+        if not t.grid:
             proposals.append((t.lo, t.hi))
             continue
         p = (t.rank - t.below) / max(t.inside, 1)
         k_lo = math.floor((p - margin) * GRID)
         k_hi = math.ceil((p + margin) * GRID)
-        lo = grid[k_lo] if k_lo >= 0 else t.lo
-        hi = grid[k_hi] if k_hi <= GRID else t.hi
+        lo = t.grid[k_lo] if k_lo >= 0 else t.lo
+        hi = t.grid[k_hi] if k_hi <= GRID else t.hi
         proposals.append((lo, hi))
     aggs = []
-    for k, (lo, hi) in enumerate(proposals):
+    for k, (t, (lo, hi)) in enumerate(zip(targets, proposals)):
+        c, number = cols[t.key].c, cols[t.key].number
         aggs.append(F.count_if(number & (c < F.lit(lo))).alias(f"b{k}") if lo is not None else F.lit(0).alias(f"b{k}"))
-        aggs.append(F.count_if(number & (c <= F.lit(hi))).alias(f"u{k}") if hi is not None else F.count_if(number).alias(f"u{k}"))
+        aggs.append(
+            F.count_if(number & (c <= F.lit(hi))).alias(f"u{k}") if hi is not None else F.count_if(number).alias(f"u{k}")
+        )
     row = df.agg(*aggs).first()
     for k, (t, (lo, hi)) in enumerate(zip(targets, proposals)):
         below_new, upto_new = int(row[f"b{k}"]), int(row[f"u{k}"])
@@ -174,59 +213,102 @@ def _narrow(df, c, number, targets, grids, accuracy) -> None:
             t.value, t.done = t.lo, True
 
 
-def _read_off(df, c, number, targets, collect_limit) -> None:
-    """Collect the (value, count) pairs of small ranges and read each rank off exactly."""
+def _read_off(df, cols, targets, collect_limit) -> None:
+    """Collect the (value, count) pairs of small ranges and read each rank off exactly.
+
+    Ranges of all columns of one type are read in one job: each row contributes one
+    (column, value) entry per column whose value falls in one of that column's ranges.
+    """
     todo = [t for t in targets if not t.done]
-    if not todo:
-        return
-    cond = F.lit(False)
-    for t in todo:
-        cond = cond | _in_range(c, t.lo, t.hi)
-    pairs = df.where(number & cond).groupBy(c.alias("v")).count().limit(len(todo) * collect_limit + 1).collect()
-    if len(pairs) > len(todo) * collect_limit:
-        return  # too many distinct values; keep narrowing
-    pairs = sorted((p["v"], int(p["count"])) for p in pairs)
-    for t in todo:
-        seen = t.below
-        for v, cnt in pairs:
-            if (t.lo is not None and v < t.lo) or (t.hi is not None and v > t.hi):
-                continue
-            seen += cnt
-            if seen >= t.rank:
-                t.value, t.done = v, True
-                break
+    by_type: dict[str, list[int]] = {}
+    for key in sorted({t.key for t in todo}):
+        by_type.setdefault(df.schema[cols[key].name].dataType.simpleString(), []).append(key)
+    for type_name, keys in by_type.items():
+        entries = []
+        for key in keys:
+            col = cols[key]
+            cond = F.lit(False)
+            for t in todo:
+                if t.key == key:
+                    cond = cond | _in_range(col.c, t.lo, t.hi)
+            entries.append(F.when(col.number & cond, F.struct(F.lit(key).alias("k"), col.c.alias("v"))))
+        mine = [t for t in todo if t.key in keys]
+        limit = len(mine) * collect_limit
+        long = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull()).select("e.k", "e.v")
+        pairs = long.groupBy("k", "v").count().limit(limit + 1).collect()
+        if len(pairs) > limit:
+            continue  # too many distinct values; keep narrowing
+        by_key: dict[int, list] = {}
+        for p in pairs:
+            by_key.setdefault(p["k"], []).append((p["v"], int(p["count"])))
+        for t in mine:
+            seen = t.below
+            for v, cnt in sorted(by_key.get(t.key, [])):
+                if (t.lo is not None and v < t.lo) or (t.hi is not None and v > t.hi):
+                    continue
+                seen += cnt
+                if seen >= t.rank:
+                    t.value, t.done = v, True
+                    break
+
+
+def _discrete_ranks(probs):
+    return lambda n, m: [max(1, math.ceil(p * n)) if n else 0 for p in probs]
+
+
+def discrete_quantiles_many(df: DataFrame, columns: Sequence[str], probs: Sequence[float], **kw) -> dict:
+    """Exact lower quantiles of several columns, sharing passes: ``{column: values}``.
+
+    The p-quantile is the value at rank ceil(p * n) of the column's n non-null values.
+    """
+    _, results = ranked_values_many(df, [(c, _discrete_ranks(probs)) for c in columns], **kw)
+    return {c: values for c, (_, _, values) in zip(columns, results)}
 
 
 def discrete_quantiles(df: DataFrame, column: str, probs: Sequence[float], **kw) -> list:
     """Exact lower quantiles: the value at rank ceil(p * n) of the n non-null values (rank 1 for p = 0)."""
-    _, _, values = ranked_values(
-        df, column, lambda n, m: [max(1, math.ceil(p * n)) if n else 0 for p in probs], **kw
-    )
+    _, _, values = ranked_values(df, column, _discrete_ranks(probs), **kw)
     return values
 
 
-def interpolated_quantiles(df: DataFrame, column: str, probs: Sequence[float], **kw) -> tuple[int, list]:
-    """Linear-interpolation quantiles over the numbers (null and NaN left out): position p(m - 1) from 0.
-
-    Returns ``(m, values)``; values are None when the column has no numbers.
-    """
-    positions = []
-
+def _neighbour_ranks(probs):
     def ranks_of(n, m):
-        positions.extend(p * (m - 1) for p in probs)
         out = []
-        for h in positions:
+        for p in probs:
+            h = p * (m - 1)
             out += [math.floor(h) + 1, min(math.floor(h) + 2, m)]
         return out if m else []
 
-    n, m, values = ranked_values(df.where(~F.isnan(column)) if _is_floating(df, column) else df, column, ranks_of, **kw)
+    return ranks_of
+
+
+def _interpolate(m, values, probs):
     if not m:
-        return 0, [None] * len(probs)
+        return [None] * len(probs)
     result = []
-    for j, h in enumerate(positions):
+    for j, p in enumerate(probs):
+        h = p * (m - 1)
         a, b = values[2 * j], values[2 * j + 1]
         result.append(a + (h - math.floor(h)) * (b - a))
-    return m, result
+    return result
+
+
+def interpolated_quantiles_many(df: DataFrame, columns: Sequence[str], probs: Sequence[float], **kw) -> dict:
+    """Linear-interpolation quantiles of several columns over their numbers: ``{column: (m, values)}``.
+
+    The p-quantile sits at position p(m - 1) (from 0) of the m numbers, linearly
+    between neighbours; null and NaN are left out.
+    """
+    _, results = ranked_values_many(df, [(c, _neighbour_ranks(probs)) for c in columns], **kw)
+    return {c: (m, _interpolate(m, values, probs)) for c, (_, m, values) in zip(columns, results)}
+
+
+def interpolated_quantiles(df: DataFrame, column: str, probs: Sequence[float], **kw) -> tuple[int, list]:
+    """Linear-interpolation quantiles over the numbers (null and NaN left out): position p(m - 1) from 0.
+
+    Returns ``(m, values)``; values are None when the column has no numbers.
+    """
+    return interpolated_quantiles_many(df, [column], probs, **kw)[column]
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], relative_error: float = 0.01) -> dict:

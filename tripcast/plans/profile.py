@@ -72,8 +72,9 @@ def _quartile_rows(df: DataFrame, relative_error: float) -> list:
             if sketches[column] is not None:
                 rows.append((column, float(sketches[column][0]), float(sketches[column][1])))
         return rows
+    found = quantiles.discrete_quantiles_many(df, S.OUTLIER_COLUMNS, [0.25, 0.75])
     for column in S.OUTLIER_COLUMNS:
-        q1, q3 = outliers.quartiles(df, column, 0.0)
+        q1, q3 = found[column]
         if q1 is not None:
             rows.append((column, float(q1), float(q3)))
     return rows
