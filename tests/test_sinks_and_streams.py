@@ -114,3 +114,27 @@ def test_scoring_stream_restarts_without_repeats(spark, small_dir, scratch):
     assert log.select("id").distinct().count() == log.count()
     rejects = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/rejects")
     assert rejects.count() == raw.count() - n_valid
+
+
+def test_continuous_streams_pick_up_new_files(spark, small_dir, scratch):
+    from tripcast.streaming.reports import read_report, start_report_stream
+    from tripcast.streaming.silver import start_silver_stream
+
+    landing = f"{scratch}/landing"
+    raw = spark.read.parquet(f"{small_dir}/taxi_trips.parquet")
+    first, second = raw.randomSplit([0.5, 0.5], seed=4)
+    first.coalesce(1).write.parquet(f"{landing}/arrival0")
+    silver_q = start_silver_stream(spark, f"{landing}/arrival*", f"{scratch}/silver", f"{scratch}/ck1", "1 second")
+    report_q = start_report_stream(spark, f"{landing}/arrival*", "hourly", f"{scratch}/report", f"{scratch}/ck2", "1 second")
+    try:
+        silver_q.processAllAvailable()
+        report_q.processAllAvailable()
+        second.coalesce(1).write.parquet(f"{landing}/arrival1")
+        silver_q.processAllAvailable()
+        report_q.processAllAvailable()
+    finally:
+        silver_q.stop()
+        report_q.stop()
+    assert spark.read.parquet(f"{scratch}/silver").count() == cleaning.standard_silver(raw).count()
+    want = reports.avg_duration_by_hour(cleaning.standard_silver(raw))
+    assert canonical(read_report(spark, "hourly", f"{scratch}/report").collect(), 9) == canonical(want.collect(), 9)
