@@ -8,7 +8,8 @@ from tripcast.operators import cleaning, reports
 
 T0 = "2025-01-05 10:00:00"
 
-# (case, pickup, dropoff, distance, passengers, minutes, standard keeps, strict keeps)
+# Trips made up for the test: (case, pickup, dropoff, distance, passengers, minutes,
+# kept by the standard cleaning, kept by the strict cleaning).
 EDGE_TRIPS = [
     ("ordinary sunday", T0, "2025-01-05 10:15:00", 5.5, 1, 15.0, True, True),
     ("zero duration", T0, T0, 5.5, 1, 0.0, False, False),

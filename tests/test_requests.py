@@ -24,6 +24,7 @@ def _body(**changes):
 
 _MISSING = object()
 
+# Request bodies made up for the test, some deliberately malformed or cut off.
 CASES = [
     ("as sent", _body(), True),
     ("reordered", json.dumps(dict(reversed(list(PAYLOAD.items())))), True),

@@ -27,7 +27,7 @@ def test_bernoulli_sample_within_bounds(spark, small_dir):
 
 
 def test_cap_rows_matches_sorting(spark):
-    # Repeated keys straddle the cut-off, and a null key sorts first.
+    # Trips made up for the test: repeated keys straddle the cut-off, and a null key sorts first.
     rows = []
     for i, key in enumerate([5, 3, 3, 3, 9, 1, None, 3, 7, 7]):
         rows.append(trip(ts("2025-01-05 10:00:00"), ts("2025-01-05 10:10:00"), trip_id=key, fare_amount=float(i)))
