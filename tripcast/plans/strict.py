@@ -46,7 +46,16 @@ class StrictResult:
 def write_strict_stage(spark: SparkSession, source: str, work: str) -> StrictStage:
     """Fill, filter and deduplicate ``source`` into ``work/deduplicated``, keeping copy counts."""
     filtered = cleaning.strict_filtered(files.read_trips(spark, source))
-    grouped = filtered.groupBy(*S.SILVER_COLUMNS).agg(F.count(F.lit(1)).alias(COPIES))
+    # The derived columns are functions of the bronze ones, so grouping on the bronze
+    # columns finds the same repeats; they are recomputed after the shuffle, which
+    # then carries four columns fewer.
+    grouped = (
+        filtered.groupBy(*S.BRONZE_COLUMNS)
+        .agg(F.count(F.lit(1)).alias(COPIES))
+        .transform(cleaning.with_duration)
+        .transform(cleaning.with_time_features)
+        .select(*S.SILVER_COLUMNS, COPIES)
+    )
     path = f"{work}/deduplicated"
     files.write_parquet(grouped, path, source=source)
     stage = spark.read.parquet(path)
@@ -103,9 +112,11 @@ def duplicate_counts(filtered: DataFrame) -> DataFrame:
     """One row: rows before and after removing rows repeated in every column, and the difference.
 
     One shuffle: a grouping on all columns with copy counts (partial per task),
-    then a global sum and count of the groups.
+    then a global sum and count of the groups. Derived columns, being functions of
+    the others, are left out of the grouping keys.
     """
-    groups = filtered.groupBy(*filtered.columns).agg(F.count(F.lit(1)).alias(COPIES))
+    keys = [c for c in filtered.columns if c not in S.DERIVED_COLUMNS]
+    groups = filtered.groupBy(*keys).agg(F.count(F.lit(1)).alias(COPIES))
     return groups.agg(
         F.coalesce(F.sum(COPIES), F.lit(0)).cast("bigint").alias("rows_before"),
         F.count(F.lit(1)).alias("rows_after"),
