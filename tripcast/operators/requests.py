@@ -29,8 +29,12 @@ from tripcast.functions.numbers import finite_double, int32, number_from_text
 NOT_AN_OBJECT = "body is not one JSON object"
 
 
+JSON_WHITESPACE = " \t\n\r"
+
+
 def _trimmed(body: Column) -> Column:
-    return F.regexp_replace(body, r"^\s+|\s+$", "")
+    """The body without surrounding JSON white space (space, tab, line feed, carriage return)."""
+    return F.btrim(body, F.lit(JSON_WHITESPACE))
 
 
 def _with_object(df: DataFrame) -> DataFrame:
