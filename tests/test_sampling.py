@@ -37,3 +37,10 @@ def test_cap_rows_matches_sorting(spark):
         want = [tuple(r) for r in df.orderBy(*order).limit(n).collect()]
         got = sorted((tuple(r) for r in sampling.cap_rows(df, n).collect()), key=repr)
         assert got == sorted(want, key=repr), n
+
+
+def test_schema_rows_report_names_types_and_nullability(spark, small_dir):
+    df = spark.read.parquet(f"{small_dir}/taxi_trips.parquet")
+    rows = sampling.schema_rows(df).orderBy("position").collect()
+    assert [r.column_name for r in rows] == df.columns
+    assert rows[2].data_type == "timestamp_ntz" and rows[0].nullable in (True, False)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripcast import schema as S
 from tripcast.operators import cleaning, profiling, quality, reports, sampling
@@ -11,6 +12,8 @@ from tripcast.plans.silver import STANDARD_SILVER_SQL, standard_silver_of
 from tripcast.plans.tables import TRIPS, table_path
 from tripcast.sources import files
 
+log = logging.getLogger(__name__)
+
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_trips(spark, table_path(data_dir, TRIPS))
@@ -58,8 +61,14 @@ def select_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five raw trips in trip id order, with the stored columns and types."""
-    return sampling.preview(raw_trips(spark, data_dir), 5)
+    """The first five raw trips in trip id order, with the stored columns and types.
+
+    The stored schema (names, types, nullability) is reported in the log; the same
+    facts as data are :func:`tripcast.operators.sampling.schema_rows`.
+    """
+    raw = raw_trips(spark, data_dir)
+    log.info("stored schema of %s:\n%s", table_path(data_dir, TRIPS), raw.schema.treeString())
+    return sampling.preview(raw, 5)
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
