@@ -108,3 +108,30 @@ def test_approx_quartiles_within_rank_error(spark):
     n = len(values)
     assert abs(ordered.index(q1) + 1 - math.ceil(0.25 * n)) <= 0.01 * n + 1
     assert abs(ordered.index(q3) + 1 - math.ceil(0.75 * n)) <= 0.01 * n + 1
+
+
+def test_strict_sketch_quartiles_within_allowed_rank_error(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from tripcast import schema as S
+    from tripcast.plans.strict import build_strict_silver
+
+    result = build_strict_silver(
+        spark, f"{small_dir}/taxi_trips.parquet", f"{scratch}/silver", work=scratch, relative_error=0.01
+    )
+    rows = result.stage.rows
+    conds = []
+    for p in result.passes:
+        current = rows.where(F.lit(True) if not conds else conds[-1])
+        values = sorted(r[0] for r in current.select(p.column_name).collect() if r[0] is not None)
+        n = len(values)
+        assert p.rows_in == current.count()
+        for q, prob in [(p.q1, 0.25), (p.q3, 0.75)]:
+            assert q in values
+            lo, hi = values.index(q) + 1, n - values[::-1].index(q)
+            target = math.ceil(prob * n)
+            assert min(abs(r - target) for r in (lo, hi, min(max(target, lo), hi))) <= 0.01 * n + 1
+        cond = (F.col(p.column_name) >= p.lower) & (F.col(p.column_name) <= p.upper)
+        conds.append(cond if not conds else conds[-1] & cond)
+    assert result.silver.count() == result.passes[-1].rows_out
+    assert set(result.silver.columns) == set(S.SILVER_COLUMNS)
