@@ -2,6 +2,8 @@ import json
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tripcast import schema as S
 from tripcast.operators import requests
@@ -128,3 +130,43 @@ def test_scan_marks_objects(spark):
     flags = {r.request_id: r.is_object for r in requests.scan_requests(df).collect()}
     assert flags[0] and flags[7] and flags[8]
     assert not any(flags[i] for i in (17, 18, 19, 20, 21, 22))
+
+
+# Made-up request bodies for the generative test below.
+_NUMERIC_TEXT = st.from_regex(r"\A[ ]?[+-]?([0-9]{1,6}(\.[0-9]{0,3})?|\.[0-9]{1,3})([eE][+-]?[0-9]{1,2})?[ ]?\Z")
+_VALUES = st.one_of(
+    st.integers(-(2**40), 2**40),
+    st.floats(allow_nan=False, allow_infinity=False, width=64),
+    _NUMERIC_TEXT,
+    st.sampled_from(["ten", "NaN", "Infinity", "-inf", "", "n/a", "1,5"]),
+    st.none(),
+    st.booleans(),
+    st.just({"nested": 1}),
+)
+_NAMES = st.sampled_from([*S.REQUEST_FIELDS, "PickupHour", "client_note", "Month"])
+
+
+@st.composite
+def _bodies(draw):
+    fields = draw(st.dictionaries(_NAMES, _VALUES, max_size=12))
+    if draw(st.booleans()):
+        fields.update({n: draw(_VALUES) for n in S.REQUEST_FIELDS})
+    text = json.dumps(fields)
+    if draw(st.integers(0, 9)) == 0:
+        text = text[: draw(st.integers(0, len(text)))]
+    return draw(st.sampled_from(["", " ", "\n", "\t "])) + text + draw(st.sampled_from(["", " ", "\r\n"]))
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(_bodies(), min_size=1, max_size=25))
+def test_generated_requests_match_python_reading(spark, bodies):
+    rows = [(i, None, b) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "request_id bigint, received_at timestamp_ntz, body string")
+    for r in requests.parse_requests(df).collect():
+        want = _python_fields(r.body)
+        got = {n: getattr(r, n) for n in S.REQUEST_FIELDS}
+        if want is None:
+            assert not r.is_valid and all(v is None for v in got.values()), r.body
+        else:
+            assert got == want, r.body
+            assert r.is_valid == all(v is not None for v in want.values()), r.body
