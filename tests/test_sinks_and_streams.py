@@ -138,3 +138,20 @@ def test_continuous_streams_pick_up_new_files(spark, small_dir, scratch):
     assert spark.read.parquet(f"{scratch}/silver").count() == cleaning.standard_silver(raw).count()
     want = reports.avg_duration_by_hour(cleaning.standard_silver(raw))
     assert canonical(read_report(spark, "hourly", f"{scratch}/report").collect(), 9) == canonical(want.collect(), 9)
+
+
+def test_refresh_retries_a_failed_run_once(spark, small_dir, scratch, monkeypatch):
+    calls = []
+    real = refresh.refresh_once
+
+    def flaky(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 1:
+            raise RuntimeError("failure made up for the test")
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(refresh, "refresh_once", flaky)
+    result = refresh.refresh(spark, f"{small_dir}/taxi_trips.parquet", f"{scratch}/silver", f"{scratch}/model", retry_delay=0.0)
+    assert len(calls) == 2 and result.model_saved
+    assert result.silver_rows == spark.read.parquet(f"{scratch}/silver").count()
+    assert result.training_rows <= result.silver_rows
