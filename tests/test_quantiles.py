@@ -135,3 +135,19 @@ def test_strict_sketch_quartiles_within_allowed_rank_error(spark, small_dir, scr
         conds.append(cond if not conds else conds[-1] & cond)
     assert result.silver.count() == result.passes[-1].rows_out
     assert set(result.silver.columns) == set(S.SILVER_COLUMNS)
+
+
+def test_outlier_fences_are_pushed_into_the_stage_scan(spark, small_dir, scratch):
+    from tripcast import schema as S
+    from tripcast.plans.strict import write_strict_stage
+
+    stage = write_strict_stage(spark, f"{small_dir}/taxi_trips.parquet", scratch)
+    kept, passes = outliers.remove_outliers(stage.rows, S.OUTLIER_COLUMNS[:2], relative_error=0.0)
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = kept.where("true")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
+    assert f"GreaterThanOrEqual(trip_distance,{passes[0].lower})" in plan
+    assert f"LessThanOrEqual(fare_amount,{passes[1].upper})" in plan
