@@ -17,6 +17,7 @@ from tripcast.workspace import new_work_dir
 
 
 def raw_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw prediction requests of the data folder, as stored."""
     return read_requests(spark, table_path(data_dir, REQUESTS))
 
 

@@ -16,6 +16,7 @@ log = logging.getLogger(__name__)
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trips of the data folder, as stored."""
     return files.read_trips(spark, table_path(data_dir, TRIPS))
 
 
