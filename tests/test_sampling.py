@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from tripdata import trip, trips_df, ts
 from tripcast.functions.hashing import fraction_threshold
 from tripcast.operators import sampling

@@ -8,7 +8,6 @@ of recomputing the cleaning and its shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripcast import schema as S
 from tripcast.operators import outliers, profiling, quantiles, sampling
