@@ -151,3 +151,20 @@ def test_outlier_fences_are_pushed_into_the_stage_scan(spark, small_dir, scratch
         spark.conf.set("spark.sql.maxMetadataStringLength", old)
     assert f"GreaterThanOrEqual(trip_distance,{passes[0].lower})" in plan
     assert f"LessThanOrEqual(fare_amount,{passes[1].upper})" in plan
+
+
+def test_sketch_quartiles_job_meets_rank_bound(spark, small_dir):
+    from tripcast.plans import profile
+    from tripcast.plans.silver import standard_silver_of
+
+    silver = standard_silver_of(spark, small_dir)
+    for row in profile.quartiles(spark, small_dir).collect():
+        values = sorted(r[0] for r in silver.select(row.column_name).collect() if r[0] is not None)
+        n = len(values)
+        assert row.q1 <= row.q3
+        for q, prob in [(row.q1, 0.25), (row.q3, 0.75)]:
+            assert q in values
+            lo, hi = values.index(q) + 1, n - values[::-1].index(q)
+            target = math.ceil(prob * n)
+            nearest = min(max(target, lo), hi)
+            assert abs(nearest - target) <= 0.01 * n + 1, row.column_name
