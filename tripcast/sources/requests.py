@@ -12,7 +12,11 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_request_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One request per text line; the line is the body, ids are the line's position-based id."""
+    """One request per text line of JSON-lines files; the line, as read, is the body.
+
+    Lines carry no id or receive time of their own, so ``request_id`` is Spark's
+    increasing id (unique, not dense) and ``received_at`` is the time of reading.
+    """
     return spark.read.text(path).select(
         F.monotonically_increasing_id().alias("request_id"),
         F.localtimestamp().alias("received_at"),
