@@ -170,3 +170,14 @@ def test_generated_requests_match_python_reading(spark, bodies):
         else:
             assert got == want, r.body
             assert r.is_valid == all(v is not None for v in want.values()), r.body
+
+
+def test_json_lines_files_are_read_one_request_per_line(spark, scratch):
+    from tripcast.sources.requests import read_request_lines
+
+    with open(f"{scratch}/requests.jsonl", "w") as out:
+        # Request lines made up for the test: one valid, one cut off, one not JSON.
+        out.write(CASES[0][1] + "\n" + CASES[17][1] + "\nhello there\n")
+    rows = requests.parse_requests(read_request_lines(spark, scratch)).collect()
+    assert len(rows) == 3 and len({r.request_id for r in rows}) == 3
+    assert [r.is_valid for r in sorted(rows, key=lambda r: r.request_id)] == [True, False, False]
