@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm import privacy, tokenization, toxicity
+from tripcast.llm import decontamination, near_duplicates, privacy, tokenization, toxicity
 from tripcast.plans.tables import table_path
 from tripcast.workspace import new_work_dir
 
@@ -21,6 +21,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return scored.where(F.col("toxicity") < 0.5).select(docs.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of equal or nearly equal texts."""
+    return near_duplicates.one_of_each(docs)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    return decontamination.without_items(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
+
+
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with personal data and the terms that give it away replaced by their kind."""
     return privacy.sanitise(docs)
@@ -33,6 +43,8 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 STAGES = [
     ("toxicity", drop_toxic),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark leaks", drop_benchmark_leaks),
     ("personal data", remove_personal_data),
     ("tokens", encode),
 ]
