@@ -10,7 +10,7 @@ smallest hash, so equal strings are assigned to equal grams. Neighbouring string
 share their gram, and together they form a fragment. Fragments whose gram occurs once are dropped.
 The others are sorted in shards by gram, each different fragment once with its number of copies.
 A gram with very many different fragments is dealt over several shards; for these, strings are
-compared by hash once more across its shards.
+compared by hash once more across its shards, in bands of neighbours first and singly where those meet.
 
 Null texts count as empty. Texts shorter than ``length`` stay whole. Repeated rows are repeats of
 each other. Texts are read as UTF-8, and what remains of one may begin or end inside a character.
@@ -34,6 +34,8 @@ GRAM = 64
 SEGMENT, SHARD_BYTES = 1 << 20, 2_000_000
 #: Different fragments of one gram that go to one shard.
 SHARD_FRAGMENTS = 2_000
+#: Neighbouring strings compared together between the shards of one gram.
+BAND = 16
 ROOT = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
 PLACE_BITS = np.uint64((1 << 21) - 1)
@@ -113,6 +115,20 @@ def shard_repeats(pieces: list[bytes], length: int) -> list[np.ndarray]:
     return [repeated[end - len(piece) - 1:end - length] for end, piece in zip(ends, pieces, strict=True)]
 
 
+def string_bands(data: bytes, gram: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """A fragment's strings in bands of neighbours: first, end, hash of the bytes that all have in common, hashes of each.
+
+    Bands are counted from the gram, so equal strings lie in bands with equal common bytes.
+    """
+    rolling, n = Rolling(np.frombuffer(data, dtype=np.uint8)), len(data) - length + 1
+    at = np.flatnonzero(rolling.grams(GRAM)[:length - GRAM + 1].view(np.int64) == gram)[-1]
+    highest = at - BAND * np.arange((at - n + 1) // BAND if at >= n else 0, at // BAND + 1)
+    common = rolling.stretches(highest, highest - BAND + 1 + length)
+    lows, highs = np.maximum(highest - BAND + 1, 0), np.minimum(highest + 1, n)
+    each = rolling.grams(length).view(np.int64)
+    return lows, highs, common, [each[a:b] for a, b in zip(lows, highs, strict=True)]
+
+
 def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of true values."""
     edges = np.flatnonzero(np.diff(np.r_[False, flags, False]))
@@ -162,18 +178,23 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
 
     def sort(pending: list[tuple]) -> pa.RecordBatch:
         columns: list[list[np.ndarray]] = [[], [], [], [], []]
+        strings: list[np.ndarray | None] = []
         for (gram, shard, fragment, spread, copies, data), flags in zip(
             pending, shard_repeats([p[5] for p in pending], length), strict=True
         ):
             starts, ends = runs(flags | (copies > 1))
-            hashes = np.zeros(len(starts), dtype=np.uint64)
-            if spread:  # each string on its own, for the comparison across the gram's shards
-                at = np.arange(len(flags))
-                hashes = np.r_[hashes, Rolling(np.frombuffer(data, dtype=np.uint8)).grams(length)]
-                starts, ends = np.r_[starts, at], np.r_[ends, at + 1]
-            for column, values in zip(columns, (np.full(len(starts), fragment), starts, ends, hashes, np.full(len(starts), shard)), strict=True):
+            bands, found = np.zeros(len(starts), dtype=np.uint64), [None] * len(starts)
+            if spread:
+                lows, highs, keys, found_there = string_bands(data, gram, length)
+                starts, ends, bands = np.r_[starts, lows], np.r_[ends, highs], np.r_[bands, keys]
+                found += found_there
+            strings += found
+            for column, values in zip(columns, (np.full(len(starts), fragment), starts, ends, bands, np.full(len(starts), shard)), strict=True):
                 column.append(values)
-        return pa.RecordBatch.from_arrays([_column(c) for c in columns], names=["fragment", "from", "to", "string", "shard"])
+        return pa.RecordBatch.from_arrays(
+            [*(_column(c) for c in columns), pa.array(strings, pa.list_(pa.int64()))],
+            names=["fragment", "from", "to", "band", "shard", "strings"],
+        )
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size, last = [], 0, None
@@ -190,12 +211,16 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
             yield sort(pending)
 
     pieces.repartition("gram", "shard").sortWithinPartitions("gram", "shard", "fragment").mapInArrow(
-        match, "fragment long, `from` long, `to` long, string long, shard long"
+        match, "fragment long, `from` long, `to` long, band long, shard long, strings array<long>"
     ).write.parquet(f"{folder}/repeats")
     repeats = spark.read.parquet(f"{folder}/repeats")
-    apart = repeats.where("string <> 0")
-    across = apart.groupBy("string").agg(F.min("shard").alias("a"), F.max("shard").alias("b")).where("a <> b").select("string")
-    repeats = repeats.where("string = 0").unionByName(apart.join(across, "string")).select("fragment", "from", "to")
+    apart = repeats.where("strings IS NOT NULL")
+    in_several = lambda rows, key: rows.groupBy(key).agg(F.min("shard").alias("a"), F.max("shard").alias("b")).where("a <> b").select(key)
+    single = apart.join(in_several(apart, "band"), "band").select("fragment", "from", "shard", F.posexplode("strings").alias("at", "string"))
+    across = single.join(in_several(single, "string"), "string").select(
+        "fragment", (F.col("from") + F.col("at")).alias("from"), (F.col("from") + F.col("at") + 1).alias("to")
+    )
+    repeats = repeats.where("strings IS NULL").select("fragment", "from", "to").unionByName(across)
     return places.join(repeats, "fragment").select(
         "row_key", (F.col("first") + F.col("from")).alias("start"), (F.col("first") + F.col("to") + (length - 1)).alias("end")
     )
