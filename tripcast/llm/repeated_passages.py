@@ -136,7 +136,7 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
-    """(row_key, start, end): stretches of bytes covered by repeated strings, by row of ``docs`` (row_key, text)."""
+    """(row_key, spans): stretches of bytes (start, end) covered by repeated strings, by row of ``docs`` (row_key, text)."""
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "repeated-passages")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,17 +221,18 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
         "fragment", (F.col("from") + F.col("at")).alias("from"), (F.col("from") + F.col("at") + 1).alias("to")
     )
     repeats = repeats.where("strings IS NULL").select("fragment", "from", "to").unionByName(across)
-    return places.join(repeats, "fragment").select(
-        "row_key", (F.col("first") + F.col("from")).alias("start"), (F.col("first") + F.col("to") + (length - 1)).alias("end")
-    )
+    # One row per fragment here, and so one per place below.
+    repeats = repeats.groupBy("fragment").agg(F.collect_set(F.struct("from", "to")).alias("parts"))
+    covered = F.transform("parts", lambda p: F.struct(
+        (F.col("first") + p["from"]).alias("start"), (F.col("first") + p["to"] + (length - 1)).alias("end"),
+    ))
+    return places.join(repeats, "fragment").groupBy("row_key").agg(F.flatten(F.collect_list(covered)).alias("spans"))
 
 
 def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """Each row's doc_id and ``kept`` bytes, with its size before, bytes removed and number of removed stretches."""
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row_key", F.xxhash64("doc_id", "text"))
-    spans = repeated_strings(rows.select("row_key", "text"), length).groupBy("row_key").agg(
-        F.collect_set(F.struct("start", "end")).alias("spans")
-    )
+    spans = repeated_strings(rows.select("row_key", "text"), length)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
