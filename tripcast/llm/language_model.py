@@ -33,9 +33,10 @@ END = b" "
 #: A word is common if it makes up at least this part of the training tokens, so that there are at most as many.
 COMMON_WORDS = 1_000_000
 #: Classes: the commonest tokens, then groups by last letters.
-OWN_CLASSES, LETTER_CLASSES = 48, 80
+OWN_CLASSES, LETTER_CLASSES = 24, 40
 CLASSES = OWN_CLASSES + LETTER_CLASSES
 UNITS = 16
+ONES, IDENTITY = np.ones(CLASSES, dtype=np.float32), np.eye(CLASSES, dtype=np.float32)
 #: Tokens in a training piece, in a window of backpropagation, and pieces trained on together.
 PIECE, WINDOW, TOGETHER = 256, 16, 1024
 ROUNDS, RATE = 2, 0.01
@@ -93,11 +94,11 @@ class GatedNetwork:
         return state + update * (new - state), update, reset, held, new
 
     def class_scores(self, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Exponentials of the classes' scores and their sums; the greatest score is taken out first."""
-        scores = state @ self.output + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
+        """Exponentials of the classes' scores, which the bounded state keeps small, and their sums."""
+        scores = state @ self.output
+        scores += self.bias
         np.exp(scores, out=scores)
-        return scores, scores.sum(axis=1)
+        return scores, scores @ ONES
 
     def log_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of each whole sequence of classes."""
@@ -129,11 +130,10 @@ class GatedNetwork:
         for at in range(wanted.shape[1] - 1, -1, -1):
             before, update, reset, held, new, after = kept[at]
             scores, sums = self.class_scores(after)
-            scores /= sums[:, None]
             target = wanted[:, at]
-            scores[np.arange(len(target)), target] -= 1
-            scores[target < 0] = 0
-            scores /= known
+            there = (target >= 0) / np.float32(known)
+            scores *= (there / sums)[:, None]
+            scores[np.arange(len(target)), target] -= there
             grads.output[:] += after.T @ scores
             grads.bias[:] += scores.sum(axis=0)
             back = back + scores @ self.output.T
@@ -144,9 +144,7 @@ class GatedNetwork:
             grads.gates[:] += before.T @ d_gates
             d_inputs = np.concatenate([d_gates, d_new], axis=1)
             grads.offset[:] += d_inputs.sum(axis=0)
-            which = np.zeros((len(target), CLASSES), dtype=np.float32)
-            which[np.arange(len(target)), given[:, at]] = 1
-            grads.inputs[:] += which.T @ d_inputs
+            grads.inputs[:] += IDENTITY[given[:, at]].T @ d_inputs
             back = back * (1 - update) + d_held * reset + d_gates @ self.gates.T
         return state, grads.flat
 
@@ -186,27 +184,48 @@ class Trainer:
             self.network.flat -= RATE * min(1.0, active / 64) * scale * self.mean / (np.sqrt(self.square) + 1e-8)
 
 
-class Vocabulary:
-    """Classes and counts of tokens: common ones from a table, all others by their letters."""
+class Vocabulary(dict):
+    """Numbers tokens as they come; arrays hold each number's class, hash, and count or 0 if the token isn't common."""
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray, own: list[int]):
+        super().__init__()
         order = np.argsort(hashes)
-        self.hashes, self.counts = hashes[order], counts[order]
+        self.common_hashes, self.common_counts = hashes[order], counts[order]
         self.own = {value: i for i, value in enumerate(own)}
-        self.known: dict[bytes, tuple[int, int, int]] = {}
-
-    def look_up(self, token: bytes) -> tuple[int, int, int]:
-        """(class, count or 0 if it isn't common, hash) of a token."""
-        found = self.known.get(token)
-        if found is None:
-            value = token_hash(token)
-            at = int(np.searchsorted(self.hashes, value))
-            count = int(self.counts[at]) if at < len(self.hashes) and self.hashes[at] == value else 0
-            kind = self.own.get(value)
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            found = self.known[token] = (letter_class(token) if kind is None else kind, count, value)
-        return found
+        self.own_hashes = np.array(own, dtype=np.int64)
+        self.facts, self.new = np.zeros((3, 1024), dtype=np.int64), []
+
+    def __missing__(self, token: bytes) -> int:
+        number = self[token] = len(self)
+        self.new.append(token)
+        return number
+
+    def _describe_new(self) -> None:
+        hashes = np.fromiter(map(token_hash, self.new), dtype=np.int64, count=len(self.new))
+        kinds = np.fromiter(map(letter_class, self.new), dtype=np.int64, count=len(self.new))
+        for at in np.flatnonzero(np.isin(hashes, self.own_hashes)):
+            kinds[at] = self.own[int(hashes[at])]
+        counts = np.zeros(len(hashes), dtype=np.int64)
+        if len(self.common_hashes):
+            at = np.minimum(np.searchsorted(self.common_hashes, hashes), len(self.common_hashes) - 1)
+            counts = np.where(self.common_hashes[at] == hashes, self.common_counts[at], 0)
+        start = len(self) - len(self.new)
+        while len(self) > self.facts.shape[1]:
+            self.facts = np.concatenate([self.facts, np.zeros_like(self.facts)], axis=1)
+        self.facts[:, start:len(self)] = kinds, hashes, counts
+        self.new = []
+
+    def look_up(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """Classes, hashes and counts of each text's tokens."""
+        for start in range(0, len(texts), 100):
+            if len(self) > REMEMBERED:
+                self.clear()
+            numbers = []
+            for text in texts[start:start + 100]:
+                tokens = tokens_of(text)
+                numbers.append(np.fromiter(map(self.__getitem__, tokens), dtype=np.int64, count=len(tokens)))
+            self._describe_new()
+            yield from (self.facts[:, n] for n in numbers)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,14 +278,12 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         words, network = Vocabulary(*table.value), GatedNetwork(weights)
         for batch in batches:
             classes, rows = [], []
-            for text in batch.column(2).to_pylist():
-                found = [words.look_up(token) for token in tokens_of(text)]
-                kinds, numbers = (np.fromiter((f[i] for f in found), dtype=np.int64, count=len(found)) for i in (0, 1))
+            for kinds, hashes, numbers in words.look_up(batch.column(2).to_pylist()):
                 known = numbers[numbers > 0]
                 classes.append(kinds)
                 rows.append((
-                    len(found), len(known), float(np.log10(known + 0.5).sum()), float(log_mass[kinds].sum()),
-                    [value for _, count, value in found if not count],
+                    len(kinds), len(known), float(np.log10(known + 0.5).sum()), float(log_mass[kinds].sum()),
+                    hashes[numbers == 0],
                 ))
             model = network.log_likelihoods(classes) / math.log(10) if classes else np.zeros(0)
             types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
@@ -293,8 +310,8 @@ def _train(docs: DataFrame, table: object, weights: np.ndarray) -> np.ndarray:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, trainer = Vocabulary(*table.value), Trainer(weights)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                trainer.add(np.array([words.look_up(token)[0] for token in tokens_of(text)], dtype=np.int64))
+            for kinds, _, _ in words.look_up(batch.column(0).to_pylist()):
+                trainer.add(kinds)
         trainer.train()
         values = trainer.network.flat.astype(np.float64)
         yield pa.RecordBatch.from_arrays(
