@@ -7,8 +7,8 @@ Candidates come from order MinHash: every shingle is labelled with how often it
 its text, so repetition counts. Each sketch keeps the labelled shingles with the smallest hashes in
 the order in which they stand in the text, and so reacts to edits and to moved passages alike.
 Texts that share a sketch meet in a bucket. A bucket is never expanded into pairs: its members are
-compared with one leader, and while that finds links, members that are still in different classes
-than their leader are compared with new leaders.
+compared with a leader, and while that finds links, members that are still in different classes
+than a leader are compared with new leaders.
 
 Null texts count as empty; all empty texts form one class. Words are lower-cased runs of letters and
 digits. Texts with one to four words have one shingle. Repeated rows belong to one class.
@@ -33,7 +33,12 @@ from tripcast.workspace import new_work_dir
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: Sketches of a text, and labelled shingles in each.
-SKETCHES, SKETCH_SHINGLES = 16, 3
+SKETCHES, SKETCH_SHINGLES = 24, 5
+#: Sketches whose buckets are compared in each turn: most links come from a few, and linked texts need no more.
+SKETCHES_BY_TURN = (1, 4, SKETCHES)
+#: Leaders of a bucket in the last turns, and turns at most. Two texts that meet in no more than a few buckets, all
+#: full of texts unlike them, can stay unlinked.
+LEADERS, MAX_TURNS = 4, 4
 WORD = re.compile(r"[^\W_]+")
 #: Shingles hashed at once, so that very long texts need little memory.
 CHUNK = 1 << 16
@@ -152,7 +157,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [labelled_shingles(text) for text in batch.column(1).to_pylist()]
         sketches = [order_sketches(s).view(np.int64) if len(s) else None for s in found]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.list_(pa.int64()))], names=["text_key", "buckets"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.list_(pa.int64())), pa.array([len(s) for s in found], pa.int64())], names=["text_key", "buckets", "size"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,9 +172,9 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     """(node, root): text keys of near-duplicate texts and the key that stands for their class."""
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where("text <> ''")
-    texts.mapInArrow(_sketch, "text_key long, buckets array<long>").select(
-        "text_key", F.posexplode("buckets").alias("sketch", "value")
-    ).select("text_key", F.xxhash64("sketch", "value").alias("bucket")).distinct().write.parquet(f"{folder}/all-buckets")
+    texts.mapInArrow(_sketch, "text_key long, buckets array<long>, size long").select(
+        "text_key", "size", F.posexplode("buckets").alias("sketch", "value")
+    ).select("text_key", "size", "sketch", F.xxhash64("sketch", "value").alias("bucket")).distinct().write.parquet(f"{folder}/all-buckets")
     members = spark.read.parquet(f"{folder}/all-buckets")
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members.join(shared, "bucket").write.parquet(f"{folder}/buckets")
@@ -182,14 +187,17 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     groups = members.select(F.col("text_key").alias("node"), F.col("text_key").alias("root")).where("false")
     compared, links, turn = None, None, 0
     while True:
-        known = members.join(groups, members["text_key"] == groups["node"], "left").select(
-            "bucket", "text_key", F.coalesce("root", "text_key").alias("root")
+        now = members.where(F.col("sketch") < SKETCHES_BY_TURN[min(turn, len(SKETCHES_BY_TURN) - 1)])
+        known = now.join(groups, now["text_key"] == groups["node"], "left").select(
+            "bucket", "text_key", "size", F.coalesce("root", "text_key").alias("root")
         )
-        # The same order of preference in all buckets gives a text few different leaders.
-        leaders = known.groupBy("bucket").agg(
-            F.min(F.struct(F.xxhash64("text_key", F.lit(turn)).alias("rank"), "text_key", "root")).alias("leader")
-        )
-        pairs = known.join(leaders, "bucket").where("root <> leader.root").select(
+        # The same orders of preference in all buckets give a text few different leaders.
+        leader = lambda i: F.min(F.struct(F.xxhash64("text_key", F.lit(turn), F.lit(i)).alias("rank"), "text_key", "size", "root"))
+        leaders = known.groupBy("bucket").agg(F.array(*map(leader, range(LEADERS if turn > 1 else 1))).alias("all"))
+        leaders = leaders.select("bucket", F.explode("all").alias("leader"))
+        # Texts whose sizes differ too much can not be similar enough.
+        fitting = F.least("size", "leader.size") >= MIN_SIMILARITY * F.greatest("size", "leader.size")
+        pairs = known.join(leaders, "bucket").where("root <> leader.root").where(fitting).select(
             F.col("leader.text_key").alias("a"), F.col("text_key").alias("b")
         ).distinct()
         if compared is not None:
@@ -200,12 +208,15 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         ).write.parquet(f"{folder}/compared-{turn}")
         new = spark.read.parquet(f"{folder}/compared-{turn}")
         found = new.where("near").select("a", "b")
-        if found.isEmpty():
-            return groups
         compared = new.select("a", "b") if compared is None else compared.unionByName(new.select("a", "b"))
-        links = found if links is None else links.unionByName(found)
-        groups = connected_groups(links, f"{folder}/groups-{turn}")
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            groups = connected_groups(links, f"{folder}/groups-{turn}")
+        elif turn >= len(SKETCHES_BY_TURN) - 1:
+            return groups
         turn += 1
+        if turn == MAX_TURNS:
+            return groups
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
