@@ -115,6 +115,13 @@ def test_scoring_stream_restarts_without_repeats(spark, small_dir, scratch):
     rejects = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/rejects")
     assert rejects.count() == raw.count() - n_valid
 
+    # A second stream with its own checkpoint starts at batch 0 too, and adds to all three outputs.
+    again = run_scoring_stream(spark, f"{landing}/arrival*", *args[:-1], f"{scratch}/other-ckpt")
+    assert again.count() == 2 * n_valid
+    assert prediction_log.read_log(spark, log_path).count() == seed + 2 * n_valid
+    rejects = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/rejects")
+    assert rejects.count() == 2 * (raw.count() - n_valid)
+
 
 def test_continuous_streams_pick_up_new_files(spark, small_dir, scratch):
     from tripcast.streaming.reports import read_report, start_report_stream

@@ -61,3 +61,13 @@ def payment_analysis(df: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("total_trips"), F.avg("duration_minutes").alias("avg_duration"))
     )
     return order_report(per_type, "payment_type")
+
+
+def hourly_payment_matrix(df: DataFrame) -> DataFrame:
+    """Trip count and mean exact duration per pickup hour and payment type, null type last in its hour."""
+    cells = (
+        positive_durations(df)
+        .groupBy("pickuphour", "payment_type")
+        .agg(F.count(F.lit(1)).alias("total_trips"), F.avg("duration_minutes").alias("avg_duration"))
+    )
+    return cells.orderBy("pickuphour", F.col("payment_type").asc_nulls_last())

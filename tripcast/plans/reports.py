@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcast.operators import reports
+from tripcast.operators import lateness, reports
 from tripcast.plans.silver import STANDARD_SILVER_SQL, standard_silver_of
+from tripcast.plans.tables import TRIPS, table_path
 from tripcast.sources import files
 from tripcast.workspace import new_work_dir
 
@@ -34,6 +35,16 @@ def payment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(report, f"{out}/records", reports.PAYMENT_SCHEMA, "payment_type")
 
 
+def hourly_payment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip count and mean minutes per pickup hour and payment type, to cross-check the two fixed reports."""
+    return reports.hourly_payment_matrix(standard_silver_of(spark, data_dir))
+
+
+def late_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw trips are stored after a trip with a later pickup, and their share."""
+    return lateness.late_trips(files.read_trips(spark, table_path(data_dir, TRIPS)))
+
+
 # The hourly report as DuckDB SQL over ``taxi_trips``, used by tests as the expected result.
 HOURLY_DURATION_SQL = f"""
 WITH silver AS ({STANDARD_SILVER_SQL}),
@@ -56,3 +67,26 @@ d AS (
 SELECT payment_type, count(*) AS total_trips, avg(m) AS avg_duration
 FROM d WHERE m > 0 GROUP BY payment_type ORDER BY payment_type NULLS LAST
 """
+
+# The report by hour and payment type as DuckDB SQL over ``taxi_trips``.
+HOURLY_PAYMENT_SQL = f"""
+WITH silver AS ({STANDARD_SILVER_SQL}),
+d AS (
+  SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickuphour, payment_type,
+         date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 60000000.0 AS m
+  FROM silver
+)
+SELECT pickuphour, payment_type, count(*) AS total_trips, avg(m) AS avg_duration
+FROM d WHERE m > 0 GROUP BY ALL ORDER BY pickuphour, payment_type NULLS LAST
+"""
+
+# The late trips as DuckDB SQL over ``taxi_trips`` in one file.
+LATE_TRIPS_SQL = """
+WITH t AS (
+  SELECT tpep_pickup_datetime AS p, max(tpep_pickup_datetime) OVER (
+    ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM (SELECT tpep_pickup_datetime, row_number() OVER () AS n FROM taxi_trips)
+)
+SELECT count(*) AS total_trips, count(*) FILTER (p < latest) AS late_trips,
+       count(*) FILTER (p < latest) / nullif(count(*), 0) AS late_share FROM t
+"""

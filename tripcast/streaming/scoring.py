@@ -1,9 +1,11 @@
 """Scoring as a stream: each arriving request is validated, scored and logged.
 
 No state spans rows. Each micro-batch is scored once (the batch is cached for
-its two outputs) and written to sub-folders named after the stream and batch
-id in the log, the rejects and the responses; a batch that is retried after a
-failure replaces its own sub-folders, so no row is lost or written twice.
+its two outputs) and written to sub-folders of the log, the rejects and the
+responses, named after the stream, the id that Spark keeps in the stream's
+checkpoint, and the batch. A batch that is retried after a failure replaces its
+own sub-folders, and a stream with another checkpoint never touches them, so no
+row is lost or written twice.
 """
 
 from __future__ import annotations
@@ -39,7 +41,10 @@ def scoring_writer(
     counter = {"next": prediction_log.next_id(spark, log_path)}
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{stream_name}-{batch_id:012d}"
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not query_id:
+            raise RuntimeError("the stream's id is not known, so its output folders can not be named safely")
+        tag = f"{stream_name}-{query_id}-{batch_id:012d}"
         parsed = requests.parse_requests(batch).persist()
         try:
             now = records.utc_now()
