@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tripdata import trip, trips_df, ts
 from tripcast.operators import cleaning, reports
@@ -116,4 +115,3 @@ def test_hourly_report_reads_only_needed_columns(spark, small_dir):
     plan = report._jdf.queryExecution().executedPlan().toString()
     read = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "fare_amount" not in read and "tpep_pickup_datetime" in read
-    assert F is not None

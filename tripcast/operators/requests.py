@@ -1,14 +1,13 @@
 """Raw prediction requests: recognise JSON objects, parse and type their nine fields.
 
-Each body is trimmed of surrounding white space and parsed with Spark's
-``try_parse_json`` after wrapping it in brackets. The parser stops after the
-first complete value, so wrapping forces it to read the whole text: a body is
-one JSON object only if the wrapped text is an array holding exactly one
-object and the trimmed body ends with its closing brace. Trailing text, a cut
-off object, an empty line or a bare value all fail.
+Each body is trimmed of surrounding white space, put into one JSON array before a
+marker object, and read with a single ``from_json``. The marker names a hash of
+the body, so no body can hold it: a body is one JSON object only if exactly two
+elements come back and the second is the marker. Trailing text, a cut off object,
+an empty line or a bare value all fail; repeated field names do not.
 
 Field names match exactly (case counts); order and extra fields do not matter.
-The fields are read with one ``from_json`` into a struct of strings, which
+The fields are read into a struct of strings, which
 keeps each JSON value as its text (a number token, the contents of a string,
 or ``true``). Each field is then read from that text and read by the strict
 number rules of :mod:`tripcast.functions.numbers`, so ``10``, ``10.0`` and
@@ -27,7 +26,7 @@ from tripcast import schema as S
 from tripcast.functions.numbers import finite_double, int32, number_from_text
 
 NOT_AN_OBJECT = "body is not one JSON object"
-
+MARKER = "end_of_request"
 
 JSON_WHITESPACE = " \t\n\r"
 
@@ -38,17 +37,17 @@ def _trimmed(body: Column) -> Column:
 
 
 def _with_object(df: DataFrame) -> DataFrame:
-    """Add the trimmed body ``_t``, its bracket-wrapped parse ``_w`` and ``is_object``."""
-    staged = df.withColumn("_t", _trimmed(F.col("body"))).withColumn(
-        "_w", F.try_parse_json(F.concat(F.lit("["), F.col("_t"), F.lit("]")))
-    )
-    first = F.try_variant_get(F.col("_w"), "$[0]", "variant")
-    second = F.try_variant_get(F.col("_w"), "$[1]", "variant")
-    is_object = F.coalesce(
-        F.col("_t").endswith("}") & F.schema_of_variant(first).startswith("OBJECT") & second.isNull(),
-        F.lit(False),
+    """Add ``_x``, the body's fields as text, and ``is_object``."""
+    fields = T.StructType([T.StructField(name, T.StringType()) for name in [*S.REQUEST_FIELDS, MARKER]])
+    marked = df.withColumn("_t", _trimmed(F.col("body"))).withColumn("_m", F.xxhash64("_t").cast("string"))
+    text = F.concat(F.lit("["), F.col("_t"), F.lit(f',{{"{MARKER}":"'), F.col("_m"), F.lit('"}]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    staged = marked.withColumn("_a", F.from_json(text, T.ArrayType(fields), strict))
+    is_object = (
+        F.col("_t").startswith("{") & (F.size("_a") == 2) & F.get("_a", F.lit(0)).isNotNull()
+        & (F.get("_a", F.lit(1))[MARKER] == F.col("_m"))
     )
-    return staged.withColumn("is_object", is_object)
+    return staged.withColumn("is_object", F.coalesce(is_object, F.lit(False))).withColumn("_x", F.get("_a", F.lit(0)))
 
 
 def scan_requests(df: DataFrame) -> DataFrame:
@@ -59,15 +58,7 @@ def scan_requests(df: DataFrame) -> DataFrame:
 def parse_requests(df: DataFrame) -> DataFrame:
     """Every request line with its body, typed fields, ``is_valid`` and ``errors`` (null when valid)."""
     staged = _with_object(df)
-    as_text = T.StructType([T.StructField(name, T.StringType()) for name in S.REQUEST_FIELDS])
-    texts = staged.select(
-        "request_id",
-        "received_at",
-        "body",
-        "is_object",
-        F.from_json(F.col("_t"), as_text).alias("_x"),
-    )
-    numbers = texts.select(
+    numbers = staged.select(
         "request_id",
         "received_at",
         "body",
