@@ -36,13 +36,12 @@ def test_empty_column_has_no_quartiles(spark):
     assert quantiles.interpolated_quantiles(_df(spark, [None]), "x", [0.5]) == (0, [None])
 
 
-def test_selection_path_matches_sorting(spark):
-    # Many distinct values and a tiny collect limit force the sketch-and-narrow path.
+def test_selection_matches_sorting(spark):
     rng = random.Random(7)
     values = [rng.gauss(0, 100) for _ in range(20_000)] + [3.0] * 5000 + [None] * 10 + [float("nan")] * 3
     df = _df(spark, values).repartition(7)
     ranks = [1, 2, 4999, 5000, 12_345, 24_999, 25_000, 25_003, 25_004, 0]
-    n, m, got = quantiles.ranked_values(df, "x", lambda n, m: ranks, collect_limit=300)
+    n, m, got = quantiles.ranked_values(df, "x", lambda n, m: ranks)
     assert (n, m) == (25_003, 25_000)
     for r, g in zip(ranks, got):
         want = _brute_rank(values, r)
@@ -54,12 +53,21 @@ def test_selection_path_matches_sorting(spark):
             assert g == want, r
 
 
+def test_ranks_at_the_edge_of_heavy_values(spark):
+    df = spark.range(60_000).selectExpr("cast(id div 20000 as double) x", "id % 30000 y")
+    _, ((_, _, xs), (_, _, ys)) = quantiles.ranked_values_many(
+        df, [("x", lambda n, m: [1, 20_000, 20_001, 40_000, 40_001, m]), ("y", lambda n, m: [1, 2, 3, 30_000, m])]
+    )
+    assert xs == [0.0, 0.0, 1.0, 1.0, 2.0, 2.0]
+    assert ys == [0, 0, 1, 14_999, 29_999]
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.integers(-50, 50)), min_size=0, max_size=60))
 def test_discrete_rank_rule_on_integers(spark, values):
     df = _df(spark, values, "bigint")
     present = sorted(v for v in values if v is not None)
-    got = quantiles.discrete_quantiles(df, "x", [0.25, 0.75], collect_limit=4)
+    got = quantiles.discrete_quantiles(df, "x", [0.25, 0.75])
     if not present:
         assert got == [None, None]
     else:

@@ -1,23 +1,19 @@
-"""Order statistics of one column, exact or approximate, without gathering the column.
+"""Order statistics of columns, exact or approximate, without gathering a column.
 
 Spark's exact percentile aggregates keep a map of every distinct value in one
-buffer, which has no size bound on a large table. :func:`ranked_values` instead
-finds the values at chosen ranks by selection:
-
-1. One aggregate counts the values and their approximate distinct count. A
-   column with few distinct values goes straight to step 3. Otherwise a
-   quantile sketch (Spark's ``percentile_approx``, merged from per-task
-   sketches) is read at a fixed grid of probabilities.
-2. The grid gives, for each wanted rank, a value range that should contain it;
-   one more aggregate counts the values below and inside each range, which
-   proves the rank really lies inside (a range that fails is widened back).
-3. Once a range holds at most ``collect_limit`` rows, or few distinct values,
-   its (value, count) pairs are collected and the rank is read off exactly.
-   Otherwise the range is sketched again, shrinking it by about the sketch's
-   resolution each round.
-
-Every step is a distributed aggregate over one column; what reaches the driver
-is bounded by ``collect_limit`` pairs and the grid, whatever the table's size.
+buffer, which has no size bound on a large table. :func:`ranked_values` finds
+the values at chosen ranks by repeated passes, the same for every table size.
+Each pass is one aggregate that
+
+1. counts the values below, at and above two proposed bounds of each rank, which
+   proves whether the rank's value is a bound, lies between them or outside; and
+2. sketches the values strictly between the bounds (Spark's
+   ``percentile_approx``, merged from per-task sketches) on a fixed grid of
+   probabilities, whose points around the rank are the next pass's bounds.
+
+A pass cuts the rows in question about a thousandfold and always rules out at
+least one value, so the search ends, after three to five passes in practice. The
+driver receives counts and grids of fixed length, never the column's rows.
 NaN counts as a value and sorts above every number, as Spark orders doubles.
 """
 
@@ -31,119 +27,121 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-GRID = 1000
+GRID = 2000
 DEFAULT_ACCURACY = 10_000
-DEFAULT_COLLECT_LIMIT = 200_000
-MAX_ROUNDS = 12
+
+
+@dataclass
+class _Range:
+    """Numbers strictly between two values; None leaves a side open."""
+
+    lo: object = None
+    hi: object = None
 
 
 @dataclass
 class _Target:
-    key: int  # index of the target's column
+    column: str
     rank: int  # 1-based rank among the column's numbers (NaN excluded)
-    lo: object = None  # inclusive lower bound of the range holding the rank; None is unbounded
-    hi: object = None  # inclusive upper bound; None is unbounded
-    below: int = 0  # numbers strictly below ``lo``
-    inside: int = 0  # numbers within [lo, hi]
-    few_distinct: bool = False
-    grid: list | None = None
+    known: _Range  # proven to hold the rank's value
+    proposed: _Range  # to be counted and sketched by the next pass
     value: object = None
     done: bool = False
 
-
-@dataclass
-class _Column:
-    name: str
-    c: Column
-    number: Column
+    @property
+    def key(self) -> tuple:
+        return self.column, self.proposed.lo, self.proposed.hi
 
 
 def _is_floating(df: DataFrame, column: str) -> bool:
     return isinstance(df.schema[column].dataType, (T.DoubleType, T.FloatType))
 
 
-def _in_range(c: Column, lo, hi) -> Column:
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (c >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (c <= F.lit(hi))
-    return cond
+def _number(df: DataFrame, column: str) -> Column:
+    """The column's numbers; null in place of NaN."""
+    c = F.col(column)
+    return F.when(~F.isnan(c), c) if _is_floating(df, column) else c
+
+
+def _grid() -> Column:
+    """The grid's probabilities, as one text literal: thousands of single literals would slow planning."""
+    return F.split(F.lit(" ".join(str(j / GRID) for j in range(GRID + 1))), " ").cast("array<double>")
+
+
+def _range_aggregates(number: Column, bounds: _Range, grid: Column) -> Column:
+    """Counts around both bounds and the sketch between them."""
+    between, parts = F.lit(True), []
+    if bounds.lo is not None:
+        between = between & (number > F.lit(bounds.lo))
+        parts += [F.count_if(number < F.lit(bounds.lo)).alias("below_lo"),
+                  F.count_if(number <= F.lit(bounds.lo)).alias("to_lo")]
+    if bounds.hi is not None:
+        between = between & (number < F.lit(bounds.hi))
+        parts += [F.count_if(number < F.lit(bounds.hi)).alias("below_hi"),
+                  F.count_if(number <= F.lit(bounds.hi)).alias("to_hi")]
+    parts.append(F.percentile_approx(F.when(between, number), grid, F.lit(DEFAULT_ACCURACY)).alias("grid"))
+    return F.struct(*parts)
+
+
+def _advance(t: _Target, found: dict, numbers: int) -> None:
+    """Settle a target's value, or set the bounds that its next pass tries."""
+    lo, hi = t.proposed.lo, t.proposed.hi
+    if lo is not None and t.rank <= found["below_lo"]:
+        t.proposed = t.known = _Range(t.known.lo, lo)
+    elif lo is not None and t.rank <= found["to_lo"]:
+        t.value, t.done = lo, True
+    elif hi is not None and t.rank > found["to_hi"]:
+        t.proposed = t.known = _Range(hi, t.known.hi)
+    elif hi is not None and t.rank > found["below_hi"]:
+        t.value, t.done = hi, True
+    else:
+        below = found.get("to_lo", 0)
+        inside = found.get("below_hi", numbers) - below
+        share, margin = (t.rank - below) / inside, 1 / DEFAULT_ACCURACY
+        first, last = math.floor((share - margin) * GRID), math.ceil((share + margin) * GRID)
+        t.known = t.proposed
+        t.proposed = _Range(found["grid"][first] if first >= 0 else lo, found["grid"][last] if last <= GRID else hi)
 
 
 def ranked_values_many(
-    df: DataFrame,
-    requests: Sequence[tuple[str, Callable[[int, int], Sequence[int]]]],
-    *,
-    accuracy: int = DEFAULT_ACCURACY,
-    collect_limit: int = DEFAULT_COLLECT_LIMIT,
+    df: DataFrame, requests: Sequence[tuple[str, Callable[[int, int], Sequence[int]]]]
 ) -> tuple[int, list[tuple[int, int, list]]]:
     """:func:`ranked_values` for several columns at once, sharing every pass over ``df``.
 
     ``requests`` pairs a column with its ``ranks_of``. Returns the row count of
     ``df`` and one ``(n, m, values)`` per request.
     """
-    cols = []
-    for name, _ in requests:
-        c = F.col(name)
-        number = (c.isNotNull() & ~F.isnan(c)) if _is_floating(df, name) else c.isNotNull()
-        cols.append(_Column(name, c, number))
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for k, (col, (name, _)) in enumerate(zip(cols, requests)):
-        aggs += [
-            F.count(col.c).alias(f"n{k}"),
-            (F.count_if(F.isnan(col.c)) if _is_floating(df, name) else F.lit(0)).alias(f"nan{k}"),
-            F.approx_count_distinct(F.when(col.number, col.c)).alias(f"d{k}"),
-        ]
-    first = df.agg(*aggs).first()
+    grid = _grid()
+    numbers = {name: _number(df, name) for name, _ in requests}
+    whole = df.agg(
+        F.count(F.lit(1)),
+        *[F.struct(F.count(name).alias("n"), F.count(c).alias("m"), _range_aggregates(c, _Range(), grid).alias("found"))
+          for name, c in numbers.items()],
+    ).first()
+    totals = dict(zip(numbers, whole[1:]))
     results, targets = [], []
-    for k, (_, ranks_of) in enumerate(requests):
-        n = int(first[f"n{k}"])
-        m = n - int(first[f"nan{k}"])
-        ranks = list(ranks_of(n, m))
-        values: list = [None] * len(ranks)
-        mine = {}
-        for i, r in enumerate(ranks):
-            if 1 <= r <= m:
-                mine[i] = _Target(key=k, rank=int(r), inside=m, few_distinct=first[f"d{k}"] * 2 <= collect_limit)
-                targets.append(mine[i])
-            elif m < r <= n:
-                values[i] = float("nan")
-        results.append((n, m, values, mine))
-
-    probs = [j / GRID for j in range(GRID + 1)]
-    pending = list(targets)
-    for _ in range(MAX_ROUNDS):
-        small = [t for t in pending if t.inside <= collect_limit or t.few_distinct]
-        if small:
-            _read_off(df, cols, small, collect_limit)
-        pending = [t for t in pending if not t.done]
-        if not pending:
-            break
-        missing = [t for t in pending if t.grid is None]
-        if missing:
-            _sketch(df, cols, missing, probs, accuracy, collect_limit)
-        _narrow(df, cols, pending, accuracy)
-        for t in pending:
-            t.grid = None
-    else:
-        raise RuntimeError(f"could not isolate ranks in {MAX_ROUNDS} rounds")
-    out = []
-    for n, m, values, mine in results:
-        for i, t in mine.items():
-            values[i] = t.value
-        out.append((n, m, values))
-    return int(first["rows"]), out
+    for name, ranks_of in requests:
+        n, m = totals[name]["n"], totals[name]["m"]
+        wanted = [_Target(name, int(r), _Range(), _Range()) for r in ranks_of(n, m)]
+        for t in wanted:
+            if 1 <= t.rank <= m:
+                _advance(t, totals[name]["found"].asDict(), m)
+                targets.append(t)
+            elif m < t.rank <= n:
+                t.value = float("nan")
+        results.append((n, m, wanted))
+    while targets:
+        ranges = {t.key: t for t in targets}
+        row = df.agg(*[_range_aggregates(numbers[t.column], t.proposed, grid) for t in ranges.values()]).first()
+        found = {key: r.asDict() for key, r in zip(ranges, row)}
+        for t in targets:
+            _advance(t, found[t.key], totals[t.column]["m"])
+        targets = [t for t in targets if not t.done]
+    return whole[0], [(n, m, [t.value for t in wanted]) for n, m, wanted in results]
 
 
 def ranked_values(
-    df: DataFrame,
-    column: str,
-    ranks_of: Callable[[int, int], Sequence[int]],
-    *,
-    accuracy: int = DEFAULT_ACCURACY,
-    collect_limit: int = DEFAULT_COLLECT_LIMIT,
-    row_count: list | None = None,
+    df: DataFrame, column: str, ranks_of: Callable[[int, int], Sequence[int]], *, row_count: list | None = None
 ) -> tuple[int, int, list]:
     """Values at chosen ranks of ``column`` in ascending order, nulls left out.
 
@@ -153,105 +151,12 @@ def ranked_values(
     outside 1..n and NaN for a rank above m. When ``row_count`` is a list, the
     number of rows of ``df`` (nulls included) is appended to it, from the same pass.
     """
-    rows, [(n, m, values)] = ranked_values_many(
-        df, [(column, ranks_of)], accuracy=accuracy, collect_limit=collect_limit
-    )
+    rows, [(n, m, values)] = ranked_values_many(df, [(column, ranks_of)])
     if row_count is not None:
         row_count.append(rows)
     return n, m, values
 
 
-def _sketch(df, cols, targets, probs, accuracy, collect_limit) -> None:
-    """Sketch each target's current range (one aggregate for all of them)."""
-    aggs = []
-    for k, t in enumerate(targets):
-        col = cols[t.key]
-        inside = col.number & _in_range(col.c, t.lo, t.hi)
-        aggs.append(F.percentile_approx(F.when(inside, col.c), probs, accuracy).alias(f"g{k}"))
-        aggs.append(F.approx_count_distinct(F.when(inside, col.c)).alias(f"d{k}"))
-    row = df.agg(*aggs).first()
-    for k, t in enumerate(targets):
-        t.grid = row[f"g{k}"]
-        t.few_distinct = row[f"d{k}"] * 2 <= collect_limit
-
-
-def _narrow(df, cols, targets, accuracy) -> None:
-    """Shrink each target's range to the grid points around its rank, keeping only proven bounds."""
-    proposals = []
-    margin = 2.0 / accuracy
-    for t in targets:
-        if not t.grid:
-            proposals.append((t.lo, t.hi))
-            continue
-        p = (t.rank - t.below) / max(t.inside, 1)
-        k_lo = math.floor((p - margin) * GRID)
-        k_hi = math.ceil((p + margin) * GRID)
-        lo = t.grid[k_lo] if k_lo >= 0 else t.lo
-        hi = t.grid[k_hi] if k_hi <= GRID else t.hi
-        proposals.append((lo, hi))
-    aggs = []
-    for k, (t, (lo, hi)) in enumerate(zip(targets, proposals)):
-        c, number = cols[t.key].c, cols[t.key].number
-        aggs.append(F.count_if(number & (c < F.lit(lo))).alias(f"b{k}") if lo is not None else F.lit(0).alias(f"b{k}"))
-        aggs.append(
-            F.count_if(number & (c <= F.lit(hi))).alias(f"u{k}") if hi is not None else F.count_if(number).alias(f"u{k}")
-        )
-    row = df.agg(*aggs).first()
-    for k, (t, (lo, hi)) in enumerate(zip(targets, proposals)):
-        below_new, upto_new = int(row[f"b{k}"]), int(row[f"u{k}"])
-        upto_old = t.below + t.inside
-        if below_new < t.rank:
-            t.lo, below = lo, below_new
-        else:
-            below = t.below
-        if upto_new >= t.rank:
-            t.hi, upto = hi, upto_new
-        else:
-            upto = upto_old
-        t.below, t.inside = below, upto - below
-        if t.lo is not None and t.hi is not None and t.lo == t.hi:
-            t.value, t.done = t.lo, True
-
-
-def _read_off(df, cols, targets, collect_limit) -> None:
-    """Collect the (value, count) pairs of small ranges and read each rank off exactly.
-
-    Ranges of all columns of one type are read in one job: each row contributes one
-    (column, value) entry per column whose value falls in one of that column's ranges.
-    """
-    todo = [t for t in targets if not t.done]
-    by_type: dict[str, list[int]] = {}
-    for key in sorted({t.key for t in todo}):
-        by_type.setdefault(df.schema[cols[key].name].dataType.simpleString(), []).append(key)
-    for type_name, keys in by_type.items():
-        entries = []
-        for key in keys:
-            col = cols[key]
-            cond = F.lit(False)
-            for t in todo:
-                if t.key == key:
-                    cond = cond | _in_range(col.c, t.lo, t.hi)
-            entries.append(F.when(col.number & cond, F.struct(F.lit(key).alias("k"), col.c.alias("v"))))
-        mine = [t for t in todo if t.key in keys]
-        limit = len(mine) * collect_limit
-        long = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull()).select("e.k", "e.v")
-        pairs = long.groupBy("k", "v").count().limit(limit + 1).collect()
-        if len(pairs) > limit:
-            continue  # too many distinct values; keep narrowing
-        by_key: dict[int, list] = {}
-        for p in pairs:
-            by_key.setdefault(p["k"], []).append((p["v"], int(p["count"])))
-        for t in mine:
-            seen = t.below
-            for v, cnt in sorted(by_key.get(t.key, [])):
-                if (t.lo is not None and v < t.lo) or (t.hi is not None and v > t.hi):
-                    continue
-                seen += cnt
-                if seen >= t.rank:
-                    t.value, t.done = v, True
-                    break
-
-
 def _discrete_ranks(probs):
     return lambda n, m: [max(1, math.ceil(p * n)) if n else 0 for p in probs]
 
