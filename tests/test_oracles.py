@@ -26,7 +26,6 @@ CASES = [
     (storage.scan_bronze, storage.SCAN_BRONZE_SQL),
     (storage.scan_silver, silver.STANDARD_SILVER_SQL),
     (storage.sink_parquet, silver.STANDARD_SILVER_SQL),
-    (storage.sink_parquet_single, silver.STANDARD_SILVER_SQL),
     (storage.sink_jdbc, silver.STANDARD_SILVER_SQL),
     (storage.create_tables, silver.STANDARD_SILVER_SQL),
     (strict.silver_strict_exact, strict.STRICT_EXACT_SQL),

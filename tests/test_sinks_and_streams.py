@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripdata import canonical
 from tripcast import schema as S
-from tripcast.operators import cleaning, reports
+from tripcast.operators import cleaning, records, reports
 from tripcast.plans import refresh, silver
 from tripcast.sources import files, jdbc, paths, prediction_log
 from tripcast.streaming.reports import run_report_stream
@@ -162,3 +162,47 @@ def test_refresh_retries_a_failed_run_once(spark, small_dir, scratch, monkeypatc
     assert len(calls) == 2 and result.model_saved
     assert result.silver_rows == spark.read.parquet(f"{scratch}/silver").count()
     assert result.training_rows <= result.silver_rows
+
+
+def test_refresh_restores_old_outputs_if_the_swap_fails(spark, small_dir, scratch, monkeypatch):
+    source, silver_path, model_path = f"{small_dir}/taxi_trips.parquet", f"{scratch}/silver", f"{scratch}/model"
+    spark.range(3).write.parquet(silver_path)
+    spark.range(4).write.parquet(model_path)
+    real = paths._rename
+
+    def failing(session, old, new):
+        if new == model_path and ".staging-" in old:
+            raise OSError("failure made up for the test")
+        real(session, old, new)
+
+    monkeypatch.setattr(paths, "_rename", failing)
+    with pytest.raises(OSError):
+        refresh.refresh_once(spark, source, silver_path, model_path)
+    assert (spark.read.parquet(silver_path).count(), spark.read.parquet(model_path).count()) == (3, 4)
+    assert sorted(os.listdir(scratch)) == ["model", "silver"]
+
+
+def test_refresh_replaces_the_database_copy(spark, small_dir, scratch):
+    db = silver.database_target(spark, f"{scratch}/refresh-copy")
+    args = (spark, f"{small_dir}/taxi_trips.parquet", f"{scratch}/silver", f"{scratch}/model", db)
+    refresh.refresh_once(*args)
+    again = refresh.refresh_once(*args)
+    copy = silver.read_database_silver(spark, db)
+    assert copy.count() == again.silver_rows
+    assert canonical(reports.payment_analysis(copy).collect(), 9) == canonical(
+        reports.payment_analysis(spark.read.parquet(f"{scratch}/silver")).collect(), 9
+    )
+
+
+def test_database_comes_from_the_session(spark):
+    spark.conf.set(silver.DATABASE_KEY, "jdbc:made-up:address")
+    try:
+        assert silver.database_target(spark, "/work/run-1") == silver.DatabaseTarget("jdbc:made-up:address", "taxi_silver_run_1")
+    finally:
+        spark.conf.unset(silver.DATABASE_KEY)
+
+
+def test_row_numbers_have_no_gaps(spark, scratch):
+    spark.range(1000).repartition(7).write.parquet(f"{scratch}/rows")
+    for df in [spark.read.parquet(f"{scratch}/rows").where("id % 3 = 0"), spark.range(0), spark.range(10, numPartitions=20)]:
+        assert sorted(r.n for r in df.select(records.row_numbers(df).alias("n")).collect()) == list(range(df.count()))

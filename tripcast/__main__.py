@@ -3,7 +3,8 @@
 Commands:
   silver   clean raw trips into standard silver (optionally copy it to a JDBC table)
   strict   clean raw trips strictly into one silver file (or many with --parallel)
-  refresh  rebuild standard silver, then retrain the scheduled model; retried once
+  train    fit the scheduled model on a standard silver folder and save it
+  refresh  rebuild standard silver (and its JDBC copy), then retrain the scheduled model; retried once
   report   write the hourly or payment report of raw trips as JSON records
   score    validate, score and log a Parquet folder of raw prediction requests
 """
@@ -16,9 +17,10 @@ import json
 from pyspark.sql import SparkSession
 
 from tripcast.operators import cleaning, reports
-from tripcast.plans import refresh, scoring, silver, strict
+from tripcast.plans import refresh, scoring, silver, strict, training
 from tripcast.sources import files
 from tripcast.sources.requests import read_requests
+from tripcast.workspace import new_work_dir
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -37,7 +39,13 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--relative-error", type=float, default=0.01)
     s.add_argument("--parallel", action="store_true", help="write many files instead of one")
 
+    s = sub.add_parser("train")
+    s.add_argument("--silver", required=True)
+    s.add_argument("--model", required=True)
+
     s = sub.add_parser("refresh")
+    s.add_argument("--jdbc-url")
+    s.add_argument("--jdbc-table", default=silver.SILVER_TABLE)
     s.add_argument("--source", required=True)
     s.add_argument("--silver", required=True)
     s.add_argument("--model", required=True)
@@ -69,8 +77,16 @@ def main(argv=None) -> None:
         )
         print(json.dumps({"rows_before": result.stage.rows_before, "rows_after": result.stage.rows_after,
                           "rows_final": result.silver.count()}))
+    elif args.command == "train":
+        fitted = training.train_scheduled(
+            spark, files.read_silver(spark, args.silver), args.model, new_work_dir(spark, "train")
+        )
+        print(json.dumps({"training_rows": fitted.n_training, "unusable_rows": fitted.n_unusable}))
     elif args.command == "refresh":
-        r = refresh.refresh(spark, args.source, args.silver, args.model, retries=args.retries, retry_delay=args.retry_delay)
+        db = silver.DatabaseTarget(args.jdbc_url, args.jdbc_table) if args.jdbc_url else None
+        r = refresh.refresh(
+            spark, args.source, args.silver, args.model, database=db, retries=args.retries, retry_delay=args.retry_delay
+        )
         print(json.dumps({"silver_rows": r.silver_rows, "training_rows": r.training_rows, "model_saved": r.model_saved}))
     elif args.command == "report":
         trips = cleaning.standard_silver(files.read_trips(spark, args.source))

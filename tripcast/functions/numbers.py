@@ -13,6 +13,8 @@ repeating the pattern match.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,3 +51,8 @@ def parse_double(text: Column) -> Column:
 def parse_int(text: Column) -> Column:
     """The whole number written in ``text`` if it fits a signed 32-bit int (10, 10.0, 1e1), else null."""
     return int32(number_from_text(text))
+
+
+def number_array(values: Iterable, element_type: str) -> Column:
+    """An array of fixed numbers as one text literal; thousands of single literals would slow planning."""
+    return F.split(F.lit(" ".join(map(str, values))), " ").cast(f"array<{element_type}>")

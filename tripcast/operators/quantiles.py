@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripcast.functions.numbers import number_array
+
 GRID = 2000
 DEFAULT_ACCURACY = 10_000
 
@@ -63,11 +65,6 @@ def _number(df: DataFrame, column: str) -> Column:
     return F.when(~F.isnan(c), c) if _is_floating(df, column) else c
 
 
-def _grid() -> Column:
-    """The grid's probabilities, as one text literal: thousands of single literals would slow planning."""
-    return F.split(F.lit(" ".join(str(j / GRID) for j in range(GRID + 1))), " ").cast("array<double>")
-
-
 def _range_aggregates(number: Column, bounds: _Range, grid: Column) -> Column:
     """Counts around both bounds and the sketch between them."""
     between, parts = F.lit(True), []
@@ -111,7 +108,7 @@ def ranked_values_many(
     ``requests`` pairs a column with its ``ranks_of``. Returns the row count of
     ``df`` and one ``(n, m, values)`` per request.
     """
-    grid = _grid()
+    grid = number_array((j / GRID for j in range(GRID + 1)), "double")
     numbers = {name: _number(df, name) for name, _ in requests}
     whole = df.agg(
         F.count(F.lit(1)),

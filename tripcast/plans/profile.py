@@ -32,25 +32,25 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same correlations over the seeded, keyed ten percent sample."""
-    stage = deduplicated_strict(spark, data_dir, "correlation-matrix-sample")
-    return profiling.correlation_matrix(sampling.sample_by_key(stage.rows, 0.1, 42))
+    stage = deduplicated_strict(spark, data_dir, "correlation-matrix-sample", fraction=0.1)
+    return profiling.correlation_matrix(stage.rows)
 
 
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of the four outlier columns of deduplicated strict trips."""
-    stage = deduplicated_strict(spark, data_dir, "boxplot-stats")
+    stage = deduplicated_strict(spark, data_dir, "boxplot-stats", columns=S.OUTLIER_COLUMNS)
     return profiling.boxplot_stats(stage.rows)
 
 
 def boxplot_stats_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers over the seeded, keyed ten percent sample of deduplicated strict trips."""
-    stage = deduplicated_strict(spark, data_dir, "boxplot-stats-sample")
-    return profiling.boxplot_stats(sampling.sample_by_key(stage.rows, 0.1, 42))
+    stage = deduplicated_strict(spark, data_dir, "boxplot-stats-sample", columns=S.OUTLIER_COLUMNS, fraction=0.1)
+    return profiling.boxplot_stats(stage.rows)
 
 
 def boxplot_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values beyond the box-plot whiskers of deduplicated strict trips."""
-    stage = deduplicated_strict(spark, data_dir, "boxplot-outliers")
+    stage = deduplicated_strict(spark, data_dir, "boxplot-outliers", columns=S.OUTLIER_COLUMNS)
     return profiling.boxplot_outliers(stage.rows)
 
 

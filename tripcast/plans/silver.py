@@ -18,6 +18,7 @@ from tripcast.sources import files, jdbc
 from tripcast.workspace import new_work_dir
 
 SILVER_TABLE = "taxi_silver"
+DATABASE_KEY = "spark.tripcast.database.url"
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,21 @@ class DatabaseTarget:
     options: tuple = ()
 
 
+def database_target(spark: SparkSession, work: str) -> DatabaseTarget:
+    """The database that the session's ``spark.tripcast.database.url`` names, with a table for this run.
+
+    Only a local session may leave it unset: it gets a database inside its own process, which
+    the executors of a cluster could not share.
+    """
+    run = work.rsplit("/", 1)[-1].replace("-", "_")
+    url = spark.conf.get(DATABASE_KEY, None)
+    if url:
+        return DatabaseTarget(url, f"{SILVER_TABLE}_{run}")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {DATABASE_KEY} to the JDBC address of a database that all executors reach")
+    return DatabaseTarget(jdbc.embedded_url(run))
+
+
 def build_standard_silver(
     spark: SparkSession,
     source: str,
@@ -50,20 +66,19 @@ def build_standard_silver(
 
 
 def silver_standard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standard silver of the data folder's trips, written as files and to an embedded database."""
+    """Standard silver of the data folder's trips, written as files and to the session's database."""
     work = new_work_dir(spark, "silver-standard")
-    db = DatabaseTarget(url=jdbc.embedded_url(work.rsplit("/", 1)[-1].replace("-", "_")))
+    db = database_target(spark, work)
     return build_standard_silver(spark, table_path(data_dir, TRIPS), f"{work}/silver", database=db)
 
 
-def read_database_silver(spark: SparkSession, database: DatabaseTarget, *, num_partitions: int = 8) -> DataFrame:
+def read_database_silver(spark: SparkSession, database: DatabaseTarget) -> DataFrame:
     """The database copy of silver with the silver column types, split into range scans on trip_id."""
     raw = jdbc.read_jdbc(
         spark,
         database.url,
         database.table,
         partition_column=S.KEY,
-        num_partitions=num_partitions,
         **dict(database.options),
     )
     return jdbc.restore_types(raw, S.SILVER_SCHEMA)
@@ -72,7 +87,7 @@ def read_database_silver(spark: SparkSession, database: DatabaseTarget, *, num_p
 def scan_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver written by the scheduled cleaning, read back from its database copy."""
     work = new_work_dir(spark, "scan-jdbc")
-    db = DatabaseTarget(url=jdbc.embedded_url(work.rsplit("/", 1)[-1].replace("-", "_")))
+    db = database_target(spark, work)
     build_standard_silver(spark, table_path(data_dir, TRIPS), f"{work}/silver", database=db)
     return read_database_silver(spark, db)
 

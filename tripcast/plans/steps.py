@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcast import schema as S
@@ -12,8 +10,6 @@ from tripcast.plans.silver import STANDARD_SILVER_SQL, standard_silver_of
 from tripcast.plans.tables import TRIPS, table_path
 from tripcast.sources import files
 
-log = logging.getLogger(__name__)
-
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trips of the data folder, as stored."""
@@ -64,11 +60,11 @@ def select_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five raw trips in trip id order, with the stored columns and types.
 
-    The stored schema (names, types, nullability) is reported in the log; the same
+    The stored schema (names, types, nullability) is printed; the same
     facts as data are :func:`tripcast.operators.sampling.schema_rows`.
     """
     raw = raw_trips(spark, data_dir)
-    log.info("stored schema of %s:\n%s", table_path(data_dir, TRIPS), raw.schema.treeString())
+    raw.printSchema()
     return sampling.preview(raw, 5)
 
 

@@ -10,6 +10,7 @@ the deduplication.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripcast import schema as S
-from tripcast.operators import cleaning, outliers
+from tripcast.operators import cleaning, outliers, sampling
 from tripcast.plans.tables import TRIPS, table_path
 from tripcast.sources import files
 from tripcast.workspace import new_work_dir
@@ -30,7 +31,7 @@ class StrictStage:
     """Deduplicated strict trips written to ``path``, with the notebook's counts."""
 
     path: str
-    rows: DataFrame  # the 25 silver columns
+    rows: DataFrame  # the silver columns asked for
     rows_before: int
     rows_after: int
 
@@ -43,9 +44,18 @@ class StrictResult:
     rows_input: int | None = None
 
 
-def write_strict_stage(spark: SparkSession, source: str, work: str) -> StrictStage:
-    """Fill, filter and deduplicate ``source`` into ``work/deduplicated``, keeping copy counts."""
-    filtered = cleaning.strict_filtered(files.read_trips(spark, source))
+def write_strict_stage(
+    spark: SparkSession, source: str, work: str, *, columns: Sequence[str] = S.SILVER_COLUMNS, fraction: float | None = None
+) -> StrictStage:
+    """Fill, filter and deduplicate ``source`` into ``work/deduplicated``, keeping copy counts.
+
+    Only ``columns`` are written. ``fraction`` takes a keyed sample of the trips first: copies
+    share their trip id, so it holds the same rows as a sample of the result.
+    """
+    trips = files.read_trips(spark, source)
+    if fraction is not None:
+        trips = sampling.sample_by_key(trips, fraction, 42)
+    filtered = cleaning.strict_filtered(trips)
     # The derived columns are functions of the bronze ones, so grouping on the bronze
     # columns finds the same repeats; they are recomputed after the shuffle, which
     # then carries four columns fewer.
@@ -54,7 +64,7 @@ def write_strict_stage(spark: SparkSession, source: str, work: str) -> StrictSta
         .agg(F.count(F.lit(1)).alias(COPIES))
         .transform(cleaning.with_duration)
         .transform(cleaning.with_time_features)
-        .select(*S.SILVER_COLUMNS, COPIES)
+        .select(*columns, COPIES)
     )
     path = f"{work}/deduplicated"
     files.write_parquet(grouped, path, source=source)
@@ -62,7 +72,7 @@ def write_strict_stage(spark: SparkSession, source: str, work: str) -> StrictSta
     counts = stage.agg(F.sum(COPIES).alias("before"), F.count(F.lit(1)).alias("after")).first()
     return StrictStage(
         path=path,
-        rows=stage.select(*S.SILVER_COLUMNS),
+        rows=stage.select(*columns),
         rows_before=int(counts["before"] or 0),
         rows_after=int(counts["after"]),
     )
@@ -103,9 +113,12 @@ def silver_strict_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     ).silver
 
 
-def deduplicated_strict(spark: SparkSession, data_dir: str, name: str) -> StrictStage:
-    """The deduplicated strict trips of a data folder, staged in a fresh work folder."""
-    return write_strict_stage(spark, table_path(data_dir, TRIPS), new_work_dir(spark, name))
+def deduplicated_strict(spark: SparkSession, data_dir: str, name: str, **options) -> StrictStage:
+    """The deduplicated strict trips of a data folder, staged in a fresh work folder.
+
+    ``options`` are those of :func:`write_strict_stage`.
+    """
+    return write_strict_stage(spark, table_path(data_dir, TRIPS), new_work_dir(spark, name), **options)
 
 
 def duplicate_counts(filtered: DataFrame) -> DataFrame:

@@ -36,6 +36,31 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, p = _fs_path(spark, source)
+    if not fs.rename(p, _fs_path(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def swap_in(spark: SparkSession, replacements: list[tuple[str, str]], suffix: str) -> None:
+    """Rename each finished folder to its live path, keeping what was there as ``<live path>.<suffix>``.
+
+    If a rename fails, all earlier ones are undone in reverse order and the error is raised.
+    """
+    done = []
+    try:
+        for finished, live in replacements:
+            live = live.rstrip("/")
+            steps = [(live, f"{live}.{suffix}")] if exists(spark, live) else []
+            for step in [*steps, (finished, live)]:
+                _rename(spark, *step)
+                done.append(step)
+    except Exception:
+        for source, target in reversed(done):
+            _rename(spark, target, source)
+        raise
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the data files directly in a folder (hidden and marker files left out)."""
     fs, p = _fs_path(spark, path)
