@@ -16,7 +16,6 @@ digits. Texts with one to four words have one shingle. Repeated rows belong to o
 
 from __future__ import annotations
 
-import functools
 import re
 import zlib
 from bisect import bisect_left
@@ -36,9 +35,9 @@ MIN_SIMILARITY = 0.8
 SKETCHES, SKETCH_SHINGLES = 24, 5
 #: Sketches whose buckets are compared in each turn: most links come from a few, and linked texts need no more.
 SKETCHES_BY_TURN = (1, 4, SKETCHES)
-#: Leaders of a bucket in the last turns, and turns at most. Two texts that meet in no more than a few buckets, all
-#: full of texts unlike them, can stay unlinked.
-LEADERS, MAX_TURNS = 4, 4
+#: Leaders of a bucket from the third turn on. Turns end when one finds no link, so two texts that only meet in
+#: buckets full of texts unlike them can stay unlinked.
+LEADERS = 4
 WORD = re.compile(r"[^\W_]+")
 #: Shingles hashed at once, so that very long texts need little memory.
 CHUNK = 1 << 16
@@ -160,12 +159,17 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.list_(pa.int64())), pa.array([len(s) for s in found], pa.int64())], names=["text_key", "buckets", "size"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shingles = functools.lru_cache(maxsize=64)(labelled_shingles)
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pairs = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
-        near = pa.array([alignment_similarity(shingles(a), labelled_shingles(b)) >= MIN_SIMILARITY for a, b in pairs], pa.bool_())
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), near], names=["a", "b", "near"])
+        found = [labelled_shingles(text).view(np.int64) for text in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["text_key", "shingles"])
+
+
+def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs = zip(batch.column(2), batch.column(3), strict=True)
+        near = pa.array([alignment_similarity(a.values.to_numpy(), b.values.to_numpy()) >= MIN_SIMILARITY for a, b in pairs], pa.bool_())
+        yield pa.RecordBatch.from_arrays([column.filter(near) for column in batch.columns[:2]], names=["a", "b"])
 
 
 def similar_texts(docs: DataFrame) -> DataFrame:
@@ -181,7 +185,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     members = spark.read.parquet(f"{folder}/buckets")
     texts.join(members.select("text_key").distinct(), "text_key").groupBy("text_key").agg(
         F.first("text").alias("text")
-    ).write.parquet(f"{folder}/texts")
+    ).mapInArrow(_shingles, "text_key long, shingles array<long>").write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
 
     groups = members.select(F.col("text_key").alias("node"), F.col("text_key").alias("root")).where("false")
@@ -202,21 +206,23 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         ).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        left, right = (texts.select(F.col("text_key").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
-        pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(
-            _compare, "a long, b long, near boolean"
-        ).write.parquet(f"{folder}/compared-{turn}")
-        new = spark.read.parquet(f"{folder}/compared-{turn}")
-        found = new.where("near").select("a", "b")
-        compared = new.select("a", "b") if compared is None else compared.unionByName(new.select("a", "b"))
+        pairs.write.parquet(f"{folder}/compared-{turn}")
+        pairs = spark.read.parquet(f"{folder}/compared-{turn}")
+        compared = pairs if compared is None else compared.unionByName(pairs)
+        left, right = (texts.select(F.col("text_key").alias(k), F.col("shingles").alias(f"of_{k}")) for k in "ab")
+        # No alignment matches more than the shingles that both texts have, which are quick to count.
+        common = F.size(F.array_intersect("of_a", "of_b"))
+        enough = common >= MIN_SIMILARITY / (1 + MIN_SIMILARITY) * (F.size("of_a") + F.size("of_b")) - 1e-9
+        pairs.join(left, "a").join(right, "b").where(enough).select("a", "b", "of_a", "of_b").mapInArrow(
+            _align, "a long, b long"
+        ).write.parquet(f"{folder}/near-{turn}")
+        found = spark.read.parquet(f"{folder}/near-{turn}")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             groups = connected_groups(links, f"{folder}/groups-{turn}")
         elif turn >= len(SKETCHES_BY_TURN) - 1:
             return groups
         turn += 1
-        if turn == MAX_TURNS:
-            return groups
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
