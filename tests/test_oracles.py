@@ -33,7 +33,10 @@ CASES = [
     (strict.outlier_fences, strict.OUTLIER_FENCES_SQL),
     (strict.stage_counts, strict.STAGE_COUNTS_SQL),
     (profile.correlation_matrix, profile.CORRELATION_SQL),
+    (profile.correlation_matrix_sample, profile.CORRELATION_SAMPLE_SQL),
     (profile.boxplot_stats, profile.BOXPLOT_SQL),
+    (profile.boxplot_stats_sample, profile.BOXPLOT_SAMPLE_SQL),
+    (profile.iqr_filter, profile.IQR_FILTER_SQL),
     (profile.boxplot_outliers, profile.BOXPLOT_OUTLIERS_SQL),
     (profile.quartiles_exact, profile.QUARTILES_EXACT_SQL),
     (profile.iqr_filter_chain, profile.IQR_FILTER_CHAIN_SQL),
