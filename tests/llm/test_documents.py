@@ -40,6 +40,22 @@ def test_near_duplicates_form_classes(spark, texts):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4, 5, 7]
 
 
+def test_no_similar_pair_is_lost_among_texts_with_a_long_common_passage(spark):
+    shared, rows = prose(70, 380).split(), []
+    for i in range(160):
+        words = shared + prose(100 + i // 2, 20).split()
+        for at in random.Random(i).sample(range(len(words)), 4):
+            words[at] = f"changed{i}"
+        rows.append(near_duplicates.labelled_shingles(" ".join(words)))
+    near = {(a, b) for b in range(160) for a in range(b) if near_duplicates.alignment_similarity(rows[a], rows[b]) >= 0.8}
+    texts = [(i, i, shingles.view(np.int64).tolist()) for i, shingles in enumerate(rows)]
+    texts = spark.createDataFrame(texts, "text_key long, root long, shingles array<long>")
+    found = {tuple(pair) for pair in near_duplicates.possible_pairs(texts).collect()}
+    assert len(near) > 80 and near <= found
+    one_class = near_duplicates.possible_pairs(texts.withColumn("root", F.lit(0)))
+    assert one_class.isEmpty()
+
+
 def test_repeated_bytes_are_removed_exactly(spark):
     passage = prose(3, 120)
     rows = [(1, "x" + passage + prose(4, 50), ""), (2, prose(5, 60) + passage, ""), (3, prose(6, 200), ""), (4, None, ""), (5, "ab" * 400, "")]

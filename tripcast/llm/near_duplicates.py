@@ -6,9 +6,10 @@ percent of all shingles of both. Classes are the connected groups of such texts.
 Candidates come from order MinHash: every shingle is labelled with how often it occurred before in
 its text, so repetition counts. Each sketch keeps the labelled shingles with the smallest hashes in
 the order in which they stand in the text, and so reacts to edits and to moved passages alike.
-Texts that share a sketch meet in a bucket. A bucket is never expanded into pairs: its members are
-compared with a leader, and while that finds links, members that are still in different classes
-than a leader are compared with new leaders.
+Texts that share a sketch meet in a bucket. Its members are first compared with a few leaders, which
+joins large classes without expanding them into pairs. All texts that still share a bucket with
+another class are then settled exactly: similar texts have a shingle in common among the rarest
+fifth of each, so every pair of different classes that has one is compared.
 
 Null texts count as empty; all empty texts form one class. Words are lower-cased runs of letters and
 digits. Texts with one to four words have one shingle. Repeated rows belong to one class.
@@ -35,9 +36,10 @@ MIN_SIMILARITY = 0.8
 SKETCHES, SKETCH_SHINGLES = 24, 5
 #: Sketches whose buckets are compared in each turn: most links come from a few, and linked texts need no more.
 SKETCHES_BY_TURN = (1, 4, SKETCHES)
-#: Leaders of a bucket from the third turn on. Turns end when one finds no link, so two texts that only meet in
-#: buckets full of texts unlike them can stay unlinked.
-LEADERS = 4
+#: Leaders of a bucket from the third turn on, and turns with leaders. They only save comparisons later.
+LEADERS, LEADER_TURNS = 4, 4
+#: Share of all shingles of two texts that near-duplicates must have in common.
+MIN_COMMON = MIN_SIMILARITY / (1 + MIN_SIMILARITY)
 WORD = re.compile(r"[^\W_]+")
 #: Shingles hashed at once, so that very long texts need little memory.
 CHUNK = 1 << 16
@@ -172,6 +174,38 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([column.filter(near) for column in batch.columns[:2]], names=["a", "b"])
 
 
+def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of text keys whose shingles in ``texts`` align well enough."""
+    left, right = (texts.select(F.col("text_key").alias(k), F.col("shingles").alias(f"of_{k}")) for k in "ab")
+    # No alignment matches more than the shingles that both texts have, which are quick to count.
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    enough = common >= MIN_COMMON * (F.size("of_a") + F.size("of_b")) - 1e-9
+    return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b", "of_a", "of_b").mapInArrow(_align, "a long, b long")
+
+
+def possible_pairs(texts: DataFrame) -> DataFrame:
+    """All pairs (a, b) of ``texts`` (text_key, root, shingles) with different roots that can be similar enough.
+
+    Each text's shingles are ordered from rare to common. The first shingle that two similar texts
+    share stands so early in both that enough others can follow. Shingles of one text only come first
+    of all and need no comparison.
+    """
+    rows = texts.select("text_key", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    counts = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = rows.join(counts, "shingle").groupBy("text_key", "root", "size").agg(
+        F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared")
+    )
+    # Shingles from a place on, that shingle included, must be at least MIN_SIMILARITY of the text.
+    early = F.size("shared") - F.ceil(MIN_SIMILARITY * F.col("size") - 1e-9) + 1
+    ordered = ordered.where(early > 0).select(
+        "text_key", "root", "size", F.size("shared").alias("n_shared"), F.posexplode(F.slice("shared", 1, early.cast("int"))).alias("at", "s")
+    ).select("text_key", "root", "size", F.col("s.shingle").alias("shingle"), (F.col("n_shared") - F.col("at")).alias("left"))
+    a, b = ordered.alias("a"), ordered.alias("b")
+    fitting = F.least("a.left", "b.left") >= MIN_COMMON * (F.col("a.size") + F.col("b.size")) - 1e-9
+    met = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.text_key") < F.col("b.text_key")) & (F.col("a.root") != F.col("b.root"))
+    return a.join(b, met & fitting).select(F.col("a.text_key").alias("a"), F.col("b.text_key").alias("b")).distinct()
+
+
 def similar_texts(docs: DataFrame) -> DataFrame:
     """(node, root): text keys of near-duplicate texts and the key that stands for their class."""
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "near-duplicates")
@@ -189,8 +223,8 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     texts = spark.read.parquet(f"{folder}/texts")
 
     groups = members.select(F.col("text_key").alias("node"), F.col("text_key").alias("root")).where("false")
-    compared, links, turn = None, None, 0
-    while True:
+    compared, links = None, None
+    for turn in range(LEADER_TURNS):
         now = members.where(F.col("sketch") < SKETCHES_BY_TURN[min(turn, len(SKETCHES_BY_TURN) - 1)])
         known = now.join(groups, now["text_key"] == groups["node"], "left").select(
             "bucket", "text_key", "size", F.coalesce("root", "text_key").alias("root")
@@ -209,20 +243,24 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         pairs.write.parquet(f"{folder}/compared-{turn}")
         pairs = spark.read.parquet(f"{folder}/compared-{turn}")
         compared = pairs if compared is None else compared.unionByName(pairs)
-        left, right = (texts.select(F.col("text_key").alias(k), F.col("shingles").alias(f"of_{k}")) for k in "ab")
-        # No alignment matches more than the shingles that both texts have, which are quick to count.
-        common = F.size(F.array_intersect("of_a", "of_b"))
-        enough = common >= MIN_SIMILARITY / (1 + MIN_SIMILARITY) * (F.size("of_a") + F.size("of_b")) - 1e-9
-        pairs.join(left, "a").join(right, "b").where(enough).select("a", "b", "of_a", "of_b").mapInArrow(
-            _align, "a long, b long"
-        ).write.parquet(f"{folder}/near-{turn}")
+        similar_pairs(pairs, texts).write.parquet(f"{folder}/near-{turn}")
         found = spark.read.parquet(f"{folder}/near-{turn}")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             groups = connected_groups(links, f"{folder}/groups-{turn}")
-        elif turn >= len(SKETCHES_BY_TURN) - 1:
-            return groups
-        turn += 1
+
+    known = members.join(groups, members["text_key"] == groups["node"], "left").select(
+        "bucket", "text_key", F.coalesce("root", "text_key").alias("root")
+    )
+    mixed_buckets = known.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    known.join(mixed_buckets, "bucket").select("text_key", "root").distinct().write.parquet(f"{folder}/unsettled")
+    unsettled = spark.read.parquet(f"{folder}/unsettled").join(texts, "text_key")
+    possible_pairs(unsettled).join(compared, ["a", "b"], "left_anti").write.parquet(f"{folder}/possible")
+    similar_pairs(spark.read.parquet(f"{folder}/possible"), texts).write.parquet(f"{folder}/near")
+    found = spark.read.parquet(f"{folder}/near")
+    if found.isEmpty():
+        return groups
+    return connected_groups(found if links is None else links.unionByName(found), f"{folder}/groups")
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
