@@ -105,6 +105,14 @@ def test_personal_spans_and_sanitising(spark):
     assert "[term] [email]" in clean[0] and "zanzibar" not in clean[0]
 
 
+def test_copies_do_not_hide_revealing_terms(spark):
+    # The address is made up for the test.
+    rows = [(i, f"{prose(20 + i, 8)} zanzibar ann@site.example.org {prose(40 + i, 8)}", "") for i in range(4)]
+    rows += [(100 + i, rows[0][1], "") for i in range(50)] + [(200 + i, prose(60 + i, 20), "") for i in range(30)]
+    clean = privacy.sanitise(spark.createDataFrame(rows, SCHEMA)).where("doc_id < 200").collect()
+    assert len(clean) == 54 and all("[term] [email]" in r.text for r in clean)
+
+
 def test_toxic_words_are_learnt(spark):
     # "snark" and "grumble" stand for toxic words in this made-up corpus.
     rows = [(i, prose(i, 30) + (" snark grumble " if i % 3 == 0 else " ") + prose(i + 500, 30), "") for i in range(150)]

@@ -7,8 +7,8 @@ the whole corpus: with p(e) the share of documents that hold entity e, the infor
 -log p(e), and a term t discloses log(p(e | t) / p(e)) of it. A term that discloses more than a set
 share of an entity's information beside that entity is marked there as kind ``term``.
 
-Spans are code points, end exclusive. Null texts count as empty. Repeated rows count as documents
-of their own. Sanitising replaces every span by its kind in brackets.
+Spans are code points, end exclusive. Null texts count as empty. Copies of a text count as one
+document, so they neither hide nor add evidence. Sanitising replaces every span by its kind in brackets.
 """
 
 from __future__ import annotations
@@ -135,16 +135,16 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """(entity, term) pairs of ``found`` whose term discloses too much of the entity, judged over all of ``docs``.
 
-    Copies of one text count once beside an entity. The documents that hold a term are counted for
+    Copies of one text count once everywhere. The documents that hold a term are counted for
     terms with enough evidence only; Spark sends their list to the tasks if it is small.
     """
     beside = found.select("text_key", F.explode("near").alias("n")).select("text_key", "n.entity", "n.term").distinct()
     together = beside.where("term IS NOT NULL").groupBy("entity", "term").agg(F.count("*").alias("together"))
     together = together.where(F.col("together") >= MIN_TOGETHER)
     holding = beside.groupBy("entity", "text_key").agg(F.lit(1)).groupBy("entity").agg(F.count("*").alias("holding"))
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}_]+"))).alias("term"))
-    common = words.join(together.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("documents"))
-    total = docs.agg(F.count("*").alias("total"))
+    words = docs.select(F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}_]+"))).alias("term"))
+    common = words.join(together.select("term").distinct(), "term").distinct().groupBy("term").agg(F.count("*").alias("documents"))
+    total = found.select("text_key").distinct().agg(F.count("*").alias("total"))
     information = -F.log(F.col("holding") / F.col("total"))
     disclosed = F.log(F.least(F.lit(1.0), F.col("together") / F.col("documents"))) + information
     return (
