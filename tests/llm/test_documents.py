@@ -92,6 +92,13 @@ def test_benchmark_items_are_found_in_long_texts(spark):
     assert sorted(r.doc_id for r in decontamination.without_items(docs, items).collect()) == [2, 3]
 
 
+def test_clean_texts_stay_beside_a_leak_with_the_same_id(spark):
+    item = prose(7, 30)
+    docs = spark.createDataFrame([(None, item, "leak"), (None, prose(8, 50), "a"), (4, item, "leak"), (4, prose(9, 50), "b")], SCHEMA)
+    items = spark.createDataFrame([(10, item)], "item_id long, text string")
+    assert sorted(r.source for r in decontamination.without_items(docs, items).collect()) == ["a", "b"]
+
+
 def test_personal_spans_and_sanitising(spark):
     # All addresses and numbers are made up for the test.
     text = "é mail ann@site.example.org, ip 10.0.0.7 or 10.0.0.999; card 4111 1111 1111 1111, call +49 (30) 1234-567."

@@ -64,8 +64,8 @@ def sketch_of(text: Column) -> Column:
     return bound(F.array_sort(shingles_of(text, lambda words: F.xxhash64(*words))), cuts)
 
 
-def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """(doc_id, item_id, containment) for every item of ``items`` (item_id, text) found in ``docs`` (doc_id, text)."""
+def items_in_texts(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """(doc_id, text_key, item_id, containment) for every item of ``items`` (item_id, text) found in ``docs`` (doc_id, text)."""
     spark = docs.sparkSession
     folder = new_work_dir(spark, "decontamination")
     asked = items.select(F.xxhash64("text").alias("item_key"), "text").where("text IS NOT NULL").dropDuplicates(["item_key"])
@@ -90,19 +90,21 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     exact = lambda text: shingles_of(text, lambda words: F.concat_ws(" ", *words))
     item_texts = items.select("item_id", F.xxhash64("text").alias("item_key"), exact(F.col("text")).alias("item_shingles"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    pairs = docs.select("doc_id", "text").join(candidates, same).select("doc_id", "item_key", exact(F.col("text")).alias("shingles"))
+    pairs = docs.select("doc_id", "text").join(candidates, same).select("doc_id", F.col("_key").alias("text_key"), "item_key", exact(F.col("text")).alias("shingles"))
     shared = F.size(F.array_intersect("item_shingles", "shingles")) / F.size("item_shingles")
-    return (
-        pairs.join(item_texts, "item_key").select("doc_id", "item_id", shared.alias("containment"))
-        .where(F.col("containment") >= MIN_CONTAINMENT)
-        .groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
-    )
+    found = pairs.join(item_texts, "item_key").select("doc_id", "text_key", "item_id", shared.alias("containment"))
+    return found.where(F.col("containment") >= MIN_CONTAINMENT)
+
+
+def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """(doc_id, item_id, containment) for every item of ``items`` found in ``docs``, once for each id."""
+    return items_in_texts(docs, items).groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain an item; all columns stay."""
-    found = contained_items(docs, items).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """``docs`` without the documents that contain an item; all columns stay. Clean texts with the id of another stay too."""
+    found = items_in_texts(docs, items).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
