@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tripcast import schema as S
 from tripcast.operators import model, records, requests
 from tripcast.plans.requests import staged_parse
-from tripcast.sources import prediction_log
+from tripcast.plans.silver import DatabaseTarget
+from tripcast.sources import log_database, prediction_log
 from tripcast.workspace import new_work_dir
 
 RESPONSE_COLUMNS = ["request_id", *S.REQUEST_FIELDS, "estimated_duration"]
@@ -71,3 +72,27 @@ def score_batch(
     prediction_log.append_log(written, log_path)
     requests.request_rejects(parsed).write.mode("append").parquet(rejects_path)
     return responses_of(written)
+
+
+def score_to_database(
+    spark: SparkSession,
+    request_rows: DataFrame,
+    model_path: str,
+    log: DatabaseTarget,
+    rejects_path: str,
+    responses_path: str,
+    *,
+    version: str = S.MODEL_VERSION,
+    now: dt.datetime | None = None,
+) -> DataFrame:
+    """:func:`score_batch` with a database table as the log, which gets all scored requests or none.
+
+    Rejects are written once the log has the others. The responses folder keeps each request's place in the run, not its log id.
+    """
+    fitted = model.load_model(model_path)
+    parsed = staged_parse(spark, request_rows, f"{new_work_dir(spark, 'score-to-database')}/parsed")
+    scored_records(fitted, parsed, 1, version, now or records.utc_now()).write.mode("overwrite").parquet(responses_path)
+    written = spark.read.parquet(responses_path)
+    log_database.append_log(written, log.url, log.table, **dict(log.options))
+    requests.request_rejects(parsed).write.mode("append").parquet(rejects_path)
+    return responses_of(written)
