@@ -3,13 +3,16 @@
 import pytest
 
 from tripdata import canonical, duck
-from tripcast.plans import profile, reports, silver, steps, storage, strict
+from tripcast.plans import drift, profile, reports, silver, steps, storage, strict
 
 CASES = [
     (reports.hourly_duration_report, reports.HOURLY_DURATION_SQL),
     (reports.payment_report, reports.PAYMENT_REPORT_SQL),
     (reports.hourly_payment_report, reports.HOURLY_PAYMENT_SQL),
     (reports.late_trip_report, reports.LATE_TRIPS_SQL),
+    (reports.route_report, reports.ROUTE_DURATIONS_SQL),
+    (drift.feature_drift, drift.FEATURE_DRIFT_SQL),
+    (drift.prediction_drift, drift.PREDICTION_DRIFT_SQL),
     (steps.trip_duration, steps.TRIP_DURATION_SQL),
     (steps.fill_defaults, steps.FILL_DEFAULTS_SQL),
     (steps.filter_valid_trips, steps.FILTER_VALID_SQL),

@@ -9,7 +9,7 @@ from tripcast import schema as S
 
 def duck(sql: str, data_dir: str) -> list:
     con = duckdb.connect()
-    for name in ["taxi_trips", "trip_requests", "eta_predictions"]:
+    for name in ["taxi_trips", "trip_requests", "eta_predictions", "prediction_trips"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     return con.execute(sql).fetchall()
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripcast import schema as S
 from tripcast.functions import durations
+from tripcast.operators import running
 from pyspark.sql import types as T
 
 HOURLY_SCHEMA = T.StructType(
@@ -71,3 +72,18 @@ def hourly_payment_matrix(df: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("total_trips"), F.avg("duration_minutes").alias("avg_duration"))
     )
     return cells.orderBy("pickuphour", F.col("payment_type").asc_nulls_last())
+
+
+def route_durations(df: DataFrame, path: str) -> DataFrame:
+    """Trip count, mean and exact median duration per pair of pickup and dropoff zone, in travel direction.
+
+    A pair may hold any share of the trips. ``path`` is a fresh folder for the counted durations.
+    """
+    pair = ["PULocationID", "DOLocationID"]
+    trips = df.select(*pair, durations.exact_minutes(S.PICKUP, S.DROPOFF).alias("minutes")).where(F.col("minutes") > 0)
+    totals = running.running_totals(trips, pair, "minutes", {"trips": F.count(F.lit(1))}, path)
+    return totals.groupBy(*pair).agg(
+        F.sum("trips").alias("total_trips"),
+        (F.sum(F.col("minutes") * F.col("trips")) / F.sum("trips")).alias("avg_duration"),
+        running.median("minutes", "trips").alias("median_duration"),
+    )

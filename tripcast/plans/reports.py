@@ -40,6 +40,11 @@ def hourly_payment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_payment_matrix(standard_silver_of(spark, data_dir))
 
 
+def route_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip count, mean and median minutes for every pair of pickup and dropoff zone over standard silver."""
+    return reports.route_durations(standard_silver_of(spark, data_dir), f"{new_work_dir(spark, 'route-report')}/durations")
+
+
 def late_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw trips are stored after a trip with a later pickup, and their share."""
     return lateness.late_trips(files.read_trips(spark, table_path(data_dir, TRIPS)))
@@ -90,3 +95,15 @@ WITH t AS (
 SELECT count(*) AS total_trips, count(*) FILTER (p < latest) AS late_trips,
        count(*) FILTER (p < latest) / nullif(count(*), 0) AS late_share FROM t
 """
+
+# The report by route as DuckDB SQL over ``taxi_trips``.
+ROUTE_DURATIONS_SQL = f"""
+WITH silver AS ({STANDARD_SILVER_SQL}),
+d AS (
+  SELECT PULocationID, DOLocationID,
+         date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 60000000.0 AS m
+  FROM silver
+)
+SELECT PULocationID, DOLocationID, count(*) AS total_trips, avg(m) AS avg_duration, quantile_cont(m, 0.5) AS median_duration
+FROM d WHERE m > 0 GROUP BY ALL
+"""

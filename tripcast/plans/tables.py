@@ -11,3 +11,4 @@ def table_path(data_dir: str, name: str) -> str:
 TRIPS = "taxi_trips"
 REQUESTS = "trip_requests"
 PREDICTIONS = "eta_predictions"
+PREDICTION_TRIPS = "prediction_trips"
