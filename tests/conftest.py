@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-
 @pytest.fixture(scope="session")
 def data_root():
     root = os.environ.get("TEST_DATA_DIR")
@@ -31,8 +30,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 

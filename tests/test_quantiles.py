@@ -176,3 +176,11 @@ def test_sketch_quartiles_job_meets_rank_bound(spark, small_dir):
             target = math.ceil(prob * n)
             nearest = min(max(target, lo), hi)
             assert abs(nearest - target) <= 0.01 * n + 1, row.column_name
+
+
+@pytest.mark.parametrize("error", [0.0, 0.01])
+def test_nan_counts_as_null_in_outlier_passes(spark, error):
+    df = spark.createDataFrame([(v,) for v in [1.0, 2.0, 3.0, 7.0, None, *[float("nan")] * 4]], "x double")
+    kept, passes = outliers.remove_outliers(df, ["x"], relative_error=error)
+    assert sorted(r.x for r in kept.collect()) == [1.0, 2.0, 3.0]
+    assert (passes[0].q1, passes[0].q3, passes[0].rows_in, passes[0].rows_out) == (1.0, 3.0, 9, 3)

@@ -42,3 +42,10 @@ def test_schema_rows_report_names_types_and_nullability(spark, small_dir):
     rows = sampling.schema_rows(df).orderBy("position").collect()
     assert [r.column_name for r in rows] == df.columns
     assert rows[2].data_type == "timestamp_ntz" and rows[0].nullable in (True, False)
+
+
+def test_preview_shows_chosen_columns_of_the_first_rows(spark):
+    df = spark.createDataFrame([(2, "b", 1.0), (1, "z", 2.0), (1, "a", 3.0)], "trip_id long, flag string, fare double")
+    chosen = sampling.preview(df, 2, columns=["fare", "trip_id"])
+    assert chosen.columns == ["fare", "trip_id"] and [tuple(r) for r in chosen.collect()] == [(3.0, 1), (2.0, 1)]
+    assert sampling.preview(df, 1).columns == df.columns

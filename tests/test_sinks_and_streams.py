@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripdata import canonical
 from tripcast import schema as S
+from tripcast import workspace
 from tripcast.operators import cleaning, records, reports
 from tripcast.plans import refresh, silver
 from tripcast.sources import files, jdbc, paths, prediction_log
@@ -206,3 +207,9 @@ def test_row_numbers_have_no_gaps(spark, scratch):
     spark.range(1000).repartition(7).write.parquet(f"{scratch}/rows")
     for df in [spark.read.parquet(f"{scratch}/rows").where("id % 3 = 0"), spark.range(0), spark.range(10, numPartitions=20)]:
         assert sorted(r.n for r in df.select(records.row_numbers(df).alias("n")).collect()) == list(range(df.count()))
+
+
+def test_local_sessions_need_no_work_folder_setting(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(workspace, "CHECKPOINT_KEY", "spark.tripcast.unset")
+    assert silver.silver_standard(spark, small_dir).count() > 0
+    assert workspace.checkpoint_root(spark) == workspace.checkpoint_root(spark) and spark.conf.get(workspace.CHECKPOINT_KEY, None) is None

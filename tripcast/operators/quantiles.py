@@ -59,24 +59,24 @@ def _is_floating(df: DataFrame, column: str) -> bool:
     return isinstance(df.schema[column].dataType, (T.DoubleType, T.FloatType))
 
 
-def _number(df: DataFrame, column: str) -> Column:
+def number(df: DataFrame, column: str) -> Column:
     """The column's numbers; null in place of NaN."""
     c = F.col(column)
     return F.when(~F.isnan(c), c) if _is_floating(df, column) else c
 
 
-def _range_aggregates(number: Column, bounds: _Range, grid: Column) -> Column:
+def _range_aggregates(value: Column, bounds: _Range, grid: Column) -> Column:
     """Counts around both bounds and the sketch between them."""
     between, parts = F.lit(True), []
     if bounds.lo is not None:
-        between = between & (number > F.lit(bounds.lo))
-        parts += [F.count_if(number < F.lit(bounds.lo)).alias("below_lo"),
-                  F.count_if(number <= F.lit(bounds.lo)).alias("to_lo")]
+        between = between & (value > F.lit(bounds.lo))
+        parts += [F.count_if(value < F.lit(bounds.lo)).alias("below_lo"),
+                  F.count_if(value <= F.lit(bounds.lo)).alias("to_lo")]
     if bounds.hi is not None:
-        between = between & (number < F.lit(bounds.hi))
-        parts += [F.count_if(number < F.lit(bounds.hi)).alias("below_hi"),
-                  F.count_if(number <= F.lit(bounds.hi)).alias("to_hi")]
-    parts.append(F.percentile_approx(F.when(between, number), grid, F.lit(DEFAULT_ACCURACY)).alias("grid"))
+        between = between & (value < F.lit(bounds.hi))
+        parts += [F.count_if(value < F.lit(bounds.hi)).alias("below_hi"),
+                  F.count_if(value <= F.lit(bounds.hi)).alias("to_hi")]
+    parts.append(F.percentile_approx(F.when(between, value), grid, F.lit(DEFAULT_ACCURACY)).alias("grid"))
     return F.struct(*parts)
 
 
@@ -109,7 +109,7 @@ def ranked_values_many(
     ``df`` and one ``(n, m, values)`` per request.
     """
     grid = number_array((j / GRID for j in range(GRID + 1)), "double")
-    numbers = {name: _number(df, name) for name, _ in requests}
+    numbers = {name: number(df, name) for name, _ in requests}
     whole = df.agg(
         F.count(F.lit(1)),
         *[F.struct(F.count(name).alias("n"), F.count(c).alias("m"), _range_aggregates(c, _Range(), grid).alias("found"))

@@ -9,6 +9,8 @@ are ordered by the remaining columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,9 +40,10 @@ def total_order(df: DataFrame, first: str = S.KEY) -> list:
     return [F.col(first).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in df.columns if c != first]
 
 
-def preview(df: DataFrame, n: int = 5, order_key: str = S.KEY) -> DataFrame:
-    """The first ``n`` rows in total order, all columns."""
-    return df.orderBy(*total_order(df, order_key)).limit(n)
+def preview(df: DataFrame, n: int = 5, order_key: str = S.KEY, columns: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows in total order, with the chosen ``columns`` in their order (by default all)."""
+    first = df.orderBy(*total_order(df, order_key)).limit(n)
+    return first if columns is None else first.select(*columns)
 
 
 def schema_rows(df: DataFrame) -> DataFrame:

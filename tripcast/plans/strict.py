@@ -218,7 +218,7 @@ def exact_chain_sql(base_sql: str, columns, k: float = 1.5) -> str:
         prev = f"p{i - 1}"
         ctes.append(
             f"""r{i} AS (SELECT {c} AS x, row_number() OVER (ORDER BY {c}) AS rn,
-                          count(*) OVER () AS n FROM {prev} WHERE {c} IS NOT NULL),
+                          count(*) OVER () AS n FROM {prev} WHERE {c} IS NOT NULL AND NOT isnan({c})),
 q{i} AS (SELECT max(CASE WHEN rn = ceil(0.25 * n) THEN x END) AS q1,
                 max(CASE WHEN rn = ceil(0.75 * n) THEN x END) AS q3 FROM r{i}),
 f{i} AS (SELECT q1, q3, q1 - {k} * (q3 - q1) AS lower, q3 + {k} * (q3 - q1) AS upper FROM q{i}),

@@ -3,13 +3,14 @@
 Jobs that need room for intermediate tables, models or stream checkpoints take
 it from the session's ``spark.checkpoint.dir``, which on a cluster points at
 shared storage every executor can reach. Only a local session without that
-setting gets a fresh folder of its own, and the session is told about it.
+setting gets a fresh folder of its own, which this process remembers.
 Every run takes a new, uniquely named sub-folder, so runs never collide and a
 job only ever removes folders it created itself.
 """
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 
@@ -25,10 +26,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder on storage shared by all executors")
-    root = tempfile.mkdtemp(prefix="tripcast-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    return _local_root()
+
+
+@functools.cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="tripcast-")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
