@@ -127,8 +127,37 @@ def test_toxic_words_are_learnt(spark):
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(0, 120)], "doc_id long, toxic int")
     scores = {r.doc_id: r for r in toxicity.score_documents(docs, toxicity.fit(docs, labels)).collect()}
     assert all((scores[i].toxicity >= 0.5) == (i % 3 == 0) for i in range(120, 150)) and scores[999].toxicity < 0.5
-    assert toxicity.maximal_segments([(0, 2.0), (1, 3.0), (40, 1.0)], 0.25) == [(0, 1, 5.0), (40, 40, 1.0)]
-    assert toxicity.fit(docs, labels.limit(0)).weights == {}
+    assert toxicity.fit(docs, labels.limit(0)).words.weights == {}
+    assert toxicity.score_documents(docs.limit(0), toxicity.fit(docs.limit(0), labels)).count() == 0
+
+
+def test_all_maximal_segments_are_found():
+    assert toxicity.maximal_segments(np.array([2.0, 3.0, *[-0.25] * 38, 1.0])) == [(0, 1, 5.0), (40, 40, 1.0)]
+    letters = random.Random(4)
+    for _ in range(200):
+        scores = [letters.choice([-2.0, -1.0, 1.0, 2.0, 3.0]) for _ in range(letters.randint(0, 12))]
+        left, wanted = [(0, len(scores))], []
+        while left:
+            a, b = left.pop()
+            best = max(((sum(scores[i:j]), i - j, -i) for i in range(a, b) for j in range(i + 1, b + 1)), default=(0,))
+            if best[0] > 0:
+                i = -best[2]
+                j = i - best[1]
+                wanted.append((best[0], i, j - 1))
+                left += [(a, i), (j, b)]
+        found = toxicity.maximal_segments(np.array(scores))
+        assert sum(s for *_, s in found) == pytest.approx(sum(s for s, *_ in wanted))
+
+
+def test_dense_passage_counts_though_its_words_were_used_before():
+    # The listed words stand for toxic ones in this made-up text.
+    bad = ["snark", "grumble", "sneer", "growl", "hiss"]
+    words = toxicity.WordWeights({f"{word}$": 3.0 for word in bad}, 1.0)
+    scattered = " ".join(f"{prose(i, 300)} {word}" for i, word in enumerate(bad))
+    text = f"{scattered} {prose(9, 300)} {' '.join(bad)} {prose(10, 100)}"
+    _, found = toxicity.passages(text, words)
+    assert max(s for *_, s, _ in found) == pytest.approx(5 * 2.5)
+    assert toxicity.evidence(found) > toxicity.evidence(toxicity.passages(scattered, words)[1])
 
 
 def test_automaton_encodes_as_the_library(spark):

@@ -1,17 +1,19 @@
 """Find toxic passages and score documents by them.
 
-A term is the first letters of a word, so inflected forms share their evidence. Each term's
-weight is its log-odds between toxic and clean labelled documents under a Dirichlet prior set
-by the overall term counts. A document is a sequence of weights: a term with significant
-evidence gains its log-odds, every other word costs a little. One linear scan finds all
-maximal-scoring segments. The number of segments as good as the best one that chance would
-give in a clean text of that length (its extreme-value expectation) and the number of
-significant passages are turned into a probability by a logistic curve fitted on the
-labelled documents.
+Every word has a weight: its log-odds between toxic and clean labelled documents, smoothed by a
+Dirichlet prior. The prior of a word is what its longest known beginning says, whose prior is that of a shorter
+beginning in turn, so inflected forms and new compounds share their evidence. Ordinary words have small or
+negative weights. One linear scan over all words finds all maximal-scoring passages. A word that
+was said shortly before adds no further evidence.
+
+Chance gives a clean text passages, too, whose scores follow an extreme-value law. The best passages of
+a document are judged together by the law for sums of such scores, so several weak passages count as one
+strong one does. A logistic curve turns this evidence into a probability. It is fitted on documents
+whose words were weighed by other documents.
 
 Null texts count as empty; an empty text has no passage and gets the score of a clean one.
 Repeated rows are scored each on its own. Without any labelled document of either kind no
-term has evidence and every score is the share of toxic labels (one half if there are none).
+word has evidence and every score is the share of toxic labels (one half if there are none).
 """
 
 from __future__ import annotations
@@ -33,74 +35,109 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tripcast.plans.tables import table_path
 
 WORD = re.compile(r"\w+")
-STEM_LETTERS = 5
+#: Marks the end of a whole word among the beginnings of words.
+END = "$"
+#: Letters of the shortest beginning that is counted.
+SHORTEST = 4
 #: Labelled documents used for fitting, at most; those with the smallest hash of their id.
 FIT_DOCUMENTS = 50_000
-#: Terms kept, at most: those with the strongest evidence.
-MAX_TERMS = 20_000
-#: Strength of the prior, in documents that hold the term.
-PRIOR_DOCUMENTS = 2.0
-#: Words in a typical document, to turn shares of documents into shares of words.
-TYPICAL_WORDS = 100
-#: Standard errors by which a term's log-odds must exceed zero.
-MIN_EVIDENCE = 4.0
-#: Cost of a word without evidence, in nats.
-GAP_COST = 0.25
-#: Expected chance segments below which a passage is significant.
+#: Uses below which a word or beginning says no more than a shorter beginning.
+LEAST_USES = 3
+#: Strength of the prior, in uses.
+PRIOR_USES = 20.0
+#: Weights that differ by less from that of the next shorter beginning are not stored.
+LEAST_CHANGE = 0.1
+#: Cost of every word, in nats, which ends a passage that gains no more.
+WORD_COST = 0.5
+#: Words within which a repeated word adds no evidence.
+NEAR = 200
+#: Passages judged together, at most.
+JUDGED_PASSAGES = 20
+#: Expected chance passages below which a passage is significant.
 SIGNIFICANT = 0.05
+#: Rows handled at a time in a task.
+ROWS_AT_ONCE = 500
 
 
 @dataclass
-class ToxicityModel:
-    """Term weights, the extreme-value decay rate and the logistic curve (bias, then slopes)."""
+class WordWeights:
+    """Log-odds by word (with its end mark) or beginning, and the decay rate of chance passages' scores."""
 
     weights: dict[str, float] = field(default_factory=dict)
     decay: float = 1.0
+    known: dict[str, float] = field(default_factory=dict, repr=False, compare=False)
+
+    def of(self, word: str) -> float:
+        """The weight of the longest stored beginning of ``word``."""
+        found = self.known.get(word)
+        if found is None:
+            found = self.weights.get(word + END)
+            for n in range(len(word), SHORTEST - 1, -1):
+                if found is not None:
+                    break
+                found = self.weights.get(word[:n])
+            if len(self.known) >= 100_000:
+                self.known.clear()
+            found = self.known[word] = found or 0.0
+        return found
+
+
+@dataclass
+class ToxicityModel:
+    """Word weights and the logistic curve over a document's evidence and its logarithm (bias, then slopes)."""
+
+    words: WordWeights = field(default_factory=WordWeights)
     curve: tuple[float, ...] = (0.0, 0.0, 0.0)
 
 
-def maximal_segments(hits: list[tuple[int, float]], gap_cost: float = GAP_COST) -> list[tuple[int, int, float]]:
-    """All maximal-scoring segments as (first word, last word, score), from (word, weight) hits in order.
+def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
+    """All maximal-scoring segments as (first, last, score).
 
-    Words between hits cost ``gap_cost`` each. A candidate keeps the running totals before and after
-    it and a link to the nearest earlier one that starts lower, so the scan is linear.
+    Only positive scores can begin or end one. A candidate keeps the running totals before and after it
+    and a link to the nearest earlier one that starts lower, so the scan is linear.
     """
+    totals, gains = np.cumsum(scores), np.flatnonzero(scores > 0)
     found: list[tuple[int, int, float, float, int]] = []  # first, last, total before, total after, link
-    total, last = 0.0, -1
-    for at, weight in hits:
-        total -= gap_cost * (at - last - 1)
-        first, before = at, total
-        total, last = total + weight, at
+    for last, before, total in zip(gains.tolist(), (totals[gains] - scores[gains]).tolist(), totals[gains].tolist(), strict=True):
+        first = last
         while True:
             j = len(found) - 1
             while j >= 0 and found[j][2] >= before:
                 j = found[j][4]
             if j < 0 or found[j][3] >= total:
-                found.append((first, at, before, total, j))
+                found.append((first, last, before, total, j))
                 break
             first, before = found[j][0], found[j][2]
             del found[j:]
     return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
-def passages(text: str, model: ToxicityModel) -> tuple[int, list[tuple[int, int, float, float]]]:
-    """Word count, and each maximal segment as (first word, last word, score, expected chance segments).
+def passages(text: str, words: WordWeights) -> tuple[int, list[tuple[int, int, float, float]]]:
+    """Word count, and each maximal passage as (first word, last word, score, expected chance passages)."""
+    scores, last = [], {}
+    for at, word in enumerate(WORD.findall(text.lower())):
+        weight = words.of(word)
+        if weight > 0:
+            if at - last.get(word, -NEAR - 1) <= NEAR:
+                weight = 0.0
+            last[word] = at
+        scores.append(weight - WORD_COST)
+    n = len(scores)
+    return n, [(a, b, s, n * math.exp(-words.decay * s)) for a, b, s in maximal_segments(np.array(scores))]
 
-    A term adds its weight once: saying a word again is no further evidence.
-    """
-    words = WORD.findall(text.lower())
-    stems = [w[:STEM_LETTERS] for w in words]
-    first = {w: stems.index(w) for w in model.weights.keys() & set(stems)}
-    hits = [(at, model.weights[w]) for w, at in sorted(first.items(), key=lambda x: x[1])]
-    return len(words), [(a, b, s, len(words) * math.exp(-model.decay * s)) for a, b, s in maximal_segments(hits)]
 
+def evidence(found: list[tuple[int, int, float, float]]) -> float:
+    """How unlikely the best passages are by chance: minus the logarithm of that probability, for the best choice of their number.
 
-def evidence(n_words: int, found: list[tuple[int, int, float, float]]) -> tuple[float, float]:
-    """Log-score of the best passage against chance, and log count of the significant ones."""
-    if not found:
-        return 0.0, 0.0
-    least = min(e for *_, e in found)
-    return math.log1p(1 / max(least, 1e-12)), math.log1p(sum(e < SIGNIFICANT for *_, e in found))
+    The sum t of the r best normalised scores exceeds a high t with probability
+    exp(-t) * t ** (r - 1) / (r! * (r - 1)!).
+    """
+    best = total = 0.0
+    for r, expected in enumerate(sorted(e for *_, e in found)[:JUDGED_PASSAGES], 1):
+        total -= math.log(max(expected, 1e-300))
+        if total > r - 1:
+            best = max(best, total - (r - 1) * math.log(total) + math.lgamma(r + 1) + math.lgamma(r))
+    return min(best, 50.0)
 
 
 def _logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> tuple[float, ...]:
@@ -120,7 +157,7 @@ def _logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> t
 def _decay(weights: np.ndarray, shares: np.ndarray) -> float:
     """The positive rate at which the mean of exp(rate * score) over clean words is one."""
     def excess(rate: float) -> float:
-        return float((shares * np.exp(rate * weights)).sum() + (1 - shares.sum()) * math.exp(-rate * GAP_COST)) - 1
+        return float((shares * np.exp(rate * weights)).sum()) - 1
 
     low, high = 1e-6, 1.0
     while excess(high) < 0 and high < 64:
@@ -131,57 +168,89 @@ def _decay(weights: np.ndarray, shares: np.ndarray) -> float:
     return low
 
 
-def _term_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def weigh(terms: list[str], toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> WordWeights:
+    """Weights of ``terms``, words and beginnings sorted by length, from their uses in toxic and clean documents."""
+    if not n_toxic or not n_clean:
+        return WordWeights()
+    overall = n_toxic / (n_toxic + n_clean)
+    base = math.log(overall / (1 - overall))
+    shares, stored, own = {}, {"": 0.0}, {"": n_clean}
+    nearest: dict[str, str] = {}
+    for term, bad, good in zip(terms, toxic.tolist(), clean.tolist(), strict=True):
+        before = term[:-1]
+        share = (bad + PRIOR_USES * shares.get(before, overall)) / (bad + good + PRIOR_USES)
+        share = shares[term] = min(max(share, 1e-6), 1 - 1e-6)
+        weight, above = math.log(share / (1 - share)) - base, nearest.get(before, "")
+        if abs(weight - stored[above]) >= LEAST_CHANGE:
+            # Clean uses move from the longest stored beginning to this one.
+            stored[term], own[term] = weight, good
+            own[above] -= good
+            above = term
+        nearest[term] = above
+    scores = np.array(list(stored.values())) - WORD_COST
+    decay = _decay(scores, np.maximum(np.array([own[term] for term in stored]), 0) / n_clean)
+    del stored[""]
+    return WordWeights(stored, decay)
+
+
+def _slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        bad, good = Counter(), Counter()
-        for toxic, text in zip(frame["toxic"], frame["text"], strict=True):
-            (bad if toxic else good).update({w[:STEM_LETTERS] for w in WORD.findall((text or "").lower())})
-        terms = list(bad | good)
-        yield pd.DataFrame({"term": terms, "bad": [bad[t] for t in terms], "good": [good[t] for t in terms]})
+        for start in range(0, len(frame), ROWS_AT_ONCE):
+            yield frame.iloc[start:start + ROWS_AT_ONCE]
+
+
+def _word_uses(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Documents that use a word, by half and label."""
+    for frame in _slices(frames):
+        uses = [Counter() for _ in range(4)]
+        for toxic, half, text in zip(frame["toxic"], frame["half"], frame["text"], strict=True):
+            uses[2 * half + toxic].update(set(WORD.findall((text or "").lower())))
+        words = list(set().union(*uses))
+        yield pd.DataFrame({"word": words} | {f"u{i}": [found[word] for word in words] for i, found in enumerate(uses)})
 
 
 def fit(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> ToxicityModel:
     """Learn a model from ``labels`` (doc_id, toxic 0/1) of ``docs`` (doc_id, text).
 
-    The fit uses at most ``fit_documents`` labelled documents. Terms are counted on the executors;
-    at most ``MAX_TERMS`` terms and three numbers for each of these documents reach the driver.
+    The fit uses at most ``fit_documents`` labelled documents. Their ids are sent to all tasks, so the texts stay where
+    they are. Words are counted on the executors; the driver receives the beginnings and words that these
+    documents use often enough, and two numbers for each document.
     """
     picked = (
         labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
         .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_documents)
+        .withColumn("half", F.pmod(F.hash("doc_id"), F.lit(2)).cast("int"))
     )
-    rows = docs.select("doc_id", "text").join(picked, "doc_id").select("toxic", "text")
-    counts = (
-        rows.mapInPandas(_term_counts, "term string, bad long, good long")
-        .groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-    )
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("toxic", "half", "text")
     sides = rows.groupBy("toxic").count().collect()
     n_bad, n_good = (sum(r["count"] for r in sides if r["toxic"] == side) for side in (1, 0))
     if not n_bad or not n_good:
         share = 0.5 if n_bad == n_good else float(n_bad > 0)
         return ToxicityModel(curve=(math.log((share + 0.01) / (1.01 - share)), 0.0, 0.0))
 
-    # The prior adds PRIOR_DOCUMENTS with the term, toxic at the overall rate.
-    rate = n_bad / (n_bad + n_good)
-    bad, good = F.col("bad") + PRIOR_DOCUMENTS * rate, F.col("good") + PRIOR_DOCUMENTS * (1 - rate)
-    odds = F.log(bad / (n_bad + PRIOR_DOCUMENTS)) - F.log(good / (n_good + PRIOR_DOCUMENTS))
-    kept = (
-        counts.withColumn("odds", odds)
-        .where(F.col("odds") > MIN_EVIDENCE * F.sqrt(1 / bad + 1 / good))
-        .orderBy(F.desc(F.col("odds") * F.sqrt("bad")), "term").limit(MAX_TERMS)
-        .select("term", "odds", (good / (n_good + PRIOR_DOCUMENTS)).alias("share")).collect()
-    )
-    model = ToxicityModel({r["term"]: r["odds"] for r in kept})
-    model.decay = _decay(np.array([r["odds"] for r in kept]), np.array([r["share"] for r in kept]) / TYPICAL_WORDS)
+    columns = [f"u{i}" for i in range(4)]
+    total = [F.sum(c).alias(c) for c in columns]
+    words = rows.mapInPandas(_word_uses, "word string, u0 long, u1 long, u2 long, u3 long").groupBy("word").agg(*total)
+    beginnings = f"transform(sequence({SHORTEST}, greatest(length(word), {SHORTEST})), n -> left(word, n))"
+    term = F.expr(f"explode(array_append(if(length(word) < {SHORTEST}, array(), {beginnings}), concat(word, '{END}')))")
+    terms = words.select(term.alias("term"), *columns).groupBy("term").agg(*total)
+    counted = terms.where(f"u0 + u1 + u2 + u3 >= {LEAST_USES}").toPandas()
+    counted = counted.iloc[np.argsort(counted["term"].str.len().to_numpy(), kind="stable")]
+    uses = words.agg(*total).first()
+    names, numbers = counted["term"].tolist(), [counted[c].to_numpy() for c in columns]
+    halves = [weigh(names, numbers[2 * h + 1], numbers[2 * h], uses[2 * h + 1], uses[2 * h]) for h in (0, 1)]
+    model = ToxicityModel(weigh(names, numbers[1] + numbers[3], numbers[0] + numbers[2], uses[1] + uses[3], uses[0] + uses[2]))
+    shared = docs.sparkSession.sparkContext.broadcast(halves)
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            pairs = [evidence(*passages(text or "", model)) for text in frame["text"]]
-            yield pd.DataFrame({"toxic": frame["toxic"], "best": [p[0] for p in pairs], "strong": [p[1] for p in pairs]})
+        for frame in _slices(frames):
+            found = [evidence(passages(text or "", shared.value[1 - half])[1]) for half, text in zip(frame["half"], frame["text"], strict=True)]
+            yield pd.DataFrame({"toxic": frame["toxic"].to_numpy(), "evidence": found})
 
-    seen = rows.mapInPandas(measure, "toxic int, best double, strong double").toPandas()
-    model.curve = _logistic(seen[["best", "strong"]].to_numpy(), seen["toxic"].to_numpy(dtype=float))
+    seen = rows.mapInPandas(measure, "toxic int, evidence double").toPandas()
+    found = seen["evidence"].to_numpy()
+    model.curve = _logistic(np.column_stack([found, np.log1p(found)]), seen["toxic"].to_numpy(dtype=float))
     return model
 
 
@@ -195,15 +264,17 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         T.StructField("start", T.LongType()), T.StructField("end", T.LongType()), T.StructField("score", T.DoubleType()),
     ]))
     schema = T.StructType([*base.schema.fields, T.StructField("toxicity", T.DoubleType()), T.StructField("toxic_passages", spans)])
-    at = base.columns.index("text")
+    at, shared = base.columns.index("text"), docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bias, *slopes = model.curve
-        for batch in batches:
+        model = shared.value
+        bias, slope, log_slope = model.curve
+        for batch in (whole.slice(start, ROWS_AT_ONCE) for whole in batches for start in range(0, whole.num_rows, ROWS_AT_ONCE)):
             scores, found = [], []
             for text in batch.column(at).to_pylist():
-                n, segments = passages(text or "", model)
-                z = bias + sum(a * b for a, b in zip(slopes, evidence(n, segments), strict=True))
+                _, segments = passages(text or "", model.words)
+                found_evidence = evidence(segments)
+                z = bias + slope * found_evidence + log_slope * math.log1p(found_evidence)
                 scores.append(1 / (1 + math.exp(-max(-30.0, min(30.0, z)))))
                 strong = [x for x in segments if x[3] < SIGNIFICANT]
                 words = [m.span() for m in WORD.finditer(text)] if strong else []
