@@ -120,6 +120,52 @@ def test_copies_do_not_hide_revealing_terms(spark):
     assert len(clean) == 54 and all("[term] [email]" in r.text for r in clean)
 
 
+def test_name_far_from_its_address_is_removed(spark):
+    # The name and the address are made up for the test.
+    rows = [(i, f"{prose(20 + i, 8)} Zanzibar ann@site.example.org {prose(40 + i, 8)}", "") for i in range(4)]
+    rows += [(9, f"ZANZIBAR {prose(90, 300)} ann@site.example.org {prose(91, 5)}", ""), (10, f"{prose(92, 9)} zanzibar", "")]
+    rows += [(50 + i, prose(60 + i, 20), "") for i in range(300)]
+    clean = {r.doc_id: r.text for r in privacy.sanitise(spark.createDataFrame(rows, SCHEMA)).where("doc_id < 20").collect()}
+    assert clean[9] == f"[term] {prose(90, 300)} [email] {prose(91, 5)}" and clean[10] == rows[5][1]
+
+
+def test_disclosure_matches_counting(spark, scratch):
+    # Names and addresses are made up for the test.
+    letters, rows = random.Random(12), []
+    for i in range(400):
+        who = letters.randint(0, 9)
+        near = letters.choice([f"name{who}", f"name{who}", f"name{letters.randint(0, 9)}", "the"])
+        rows.append((i, f"{near} p{who}@x.example {prose(i, 12)} {letters.choice(['the', 'name3', 'end'])}" if i % 3 else f"the {prose(i, 9)} name1", ""))
+    docs = spark.createDataFrame([*rows, *((1000 + i, *rows[1][1:]) for i in range(40))], SCHEMA)
+    found = {r.doc_id: r.spans for r in privacy.find_personal_data(docs).collect()}
+    words = {i: set(privacy.WORD.findall(text.lower())) for i, text, _ in rows}
+    held = {i: {text[a:b] for _, a, b in privacy.personal_spans(text)} for i, text, _ in rows}
+    marked = {i: {text[s.start:s.end].lower() for s in found[i] if s.kind == "term"} for i, text, _ in rows}
+    for i, text, _ in rows:
+        wanted = set()
+        for entity in held[i]:
+            having = [j for j in held if entity in held[j]]
+            share = len(having) / len(rows)
+            for term in words[i]:
+                beside = sum(
+                    any(term == rows[j][1][a:b].lower() for _, x, y in [s for s in privacy.personal_spans(rows[j][1]) if rows[j][1][s[1]:s[2]] == entity]
+                        for a, b in privacy.nearby_terms(rows[j][1], x, y, privacy.personal_spans(rows[j][1]))) for j in having)
+                known = (sum(term in words[j] for j in having) + share) / (sum(term in w for w in words.values()) + 1)
+                if beside >= 2 and np.log(known / share) >= -0.8 * np.log(share) and term not in privacy.WORD.findall(entity):
+                    wanted.add(term)
+        assert marked[i] == wanted, text
+    assert any(marked.values())
+
+
+def test_columns_of_the_caller_survive(spark, texts):
+    rows = [(*row, 1, 2, 3, "k") for row in texts]
+    docs = spark.createDataFrame(rows, SCHEMA + ", _id int, text_key int, same_id int, Spans string")
+    items = spark.createDataFrame([(10, prose(2, 300))], "item_id long, text string")
+    for done, n in ((near_duplicates.one_of_each(docs), 4), (privacy.sanitise(docs), 8), (decontamination.without_items(docs, items), 7)):
+        found = done.collect()
+        assert done.columns == docs.columns and len(found) == n and {tuple(r)[3:] for r in found} == {(1, 2, 3, "k")}
+
+
 def test_toxic_words_are_learnt(spark):
     # "snark" and "grumble" stand for toxic words in this made-up corpus.
     rows = [(i, prose(i, 30) + (" snark grumble " if i % 3 == 0 else " ") + prose(i + 500, 30), "") for i in range(150)]

@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripcast.llm.columns import free_names
 from tripcast.plans.tables import table_path
 from tripcast.workspace import new_work_dir
 
@@ -103,8 +104,9 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain an item; all columns stay. Clean texts with the id of another stay too."""
-    found = items_in_texts(docs, items).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left_anti")
+    same_id, key = free_names(docs, "same_id", "text_key")
+    found = items_in_texts(docs, items).select(F.col("doc_id").alias(same_id), F.col("text_key").alias(key)).distinct()
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col(same_id)) & (F.xxhash64("text") == F.col(key)), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripcast.llm.columns import free_names
 from tripcast.plans.tables import table_path
 from tripcast.workspace import new_work_dir
 
@@ -285,10 +286,11 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class; all columns stay."""
-    kept = duplicate_classes(docs).where("keeper").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    key = F.xxhash64(F.coalesce("text", F.lit("")))
-    rows = docs.withColumn("_text", key).join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_key")))
-    return rows.dropDuplicates(["_id", "_key"]).select(docs.columns)
+    same_id, key, own = free_names(docs, "same_id", "text_key", "own_key")
+    kept = duplicate_classes(docs).where("keeper").select(F.col("doc_id").alias(same_id), F.col("text_key").alias(key)).distinct()
+    rows = docs.withColumn(own, F.xxhash64(F.coalesce("text", F.lit(""))))
+    rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col(same_id)) & (F.col(own) == F.col(key)))
+    return rows.dropDuplicates([same_id, key]).select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,8 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 OTHER_BLANKS = re.compile("[\x1c-\x1f]")
 #: Runs and words remembered by each Python worker; a full memory is emptied.
 REMEMBERED_WORDS = 300_000
+#: Rows handled at a time where token ids and texts are returned.
+ROWS_AT_ONCE = 500
 
 
 def byte_letters() -> dict[int, str]:
@@ -223,7 +225,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(spec.value)
-        for batch in batches:
+        for batch in (whole.slice(start, ROWS_AT_ONCE) for whole in batches for start in range(0, whole.num_rows, ROWS_AT_ONCE)):
             pairs = [tokenizer.round_trip(text or "") for text in batch.column(at).to_pylist()]
             ids = [np.array(a.split(), dtype=np.int32) for a, _ in pairs]
             columns = [pa.array(ids, pa.list_(pa.int32())), pa.array([b for _, b in pairs], pa.string())]
