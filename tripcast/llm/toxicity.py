@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tripcast.plans.tables import table_path
+from tripcast.workspace import new_work_dir
 
 WORD = re.compile(r"\w+")
 #: Marks the end of a whole word among the beginnings of words.
@@ -42,11 +43,11 @@ SHORTEST = 4
 #: Labelled documents used for fitting, at most; those with the smallest hash of their id.
 FIT_DOCUMENTS = 50_000
 #: Uses below which a word or beginning says no more than a shorter beginning.
-LEAST_USES = 3
+LEAST_USES = 5
 #: Strength of the prior, in uses.
 PRIOR_USES = 20.0
 #: Weights that differ by less from that of the next shorter beginning are not stored.
-LEAST_CHANGE = 0.1
+LEAST_CHANGE = 0.2
 #: Cost of every word, in nats, which ends a passage that gains no more.
 WORD_COST = 0.5
 #: Words within which a repeated word adds no evidence.
@@ -168,29 +169,39 @@ def _decay(weights: np.ndarray, shares: np.ndarray) -> float:
     return low
 
 
-def weigh(terms: list[str], toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> WordWeights:
-    """Weights of ``terms``, words and beginnings sorted by length, from their uses in toxic and clean documents."""
-    if not n_toxic or not n_clean:
-        return WordWeights()
+def weigh(terms: list[str], toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of words and beginnings from their uses in toxic and clean documents, and the clean uses they stand for.
+
+    ``terms`` are sorted by length and hold all beginnings of each other. A weight that says little more than that of the
+    longest stored beginning is NaN.
+    """
     overall = n_toxic / (n_toxic + n_clean)
     base = math.log(overall / (1 - overall))
-    shares, stored, own = {}, {"": 0.0}, {"": n_clean}
-    nearest: dict[str, str] = {}
-    for term, bad, good in zip(terms, toxic.tolist(), clean.tolist(), strict=True):
-        before = term[:-1]
-        share = (bad + PRIOR_USES * shares.get(before, overall)) / (bad + good + PRIOR_USES)
-        share = shares[term] = min(max(share, 1e-6), 1 - 1e-6)
-        weight, above = math.log(share / (1 - share)) - base, nearest.get(before, "")
-        if abs(weight - stored[above]) >= LEAST_CHANGE:
-            # Clean uses move from the longest stored beginning to this one.
-            stored[term], own[term] = weight, good
-            own[above] -= good
-            above = term
-        nearest[term] = above
-    scores = np.array(list(stored.values())) - WORD_COST
-    decay = _decay(scores, np.maximum(np.array([own[term] for term in stored]), 0) / n_clean)
-    del stored[""]
-    return WordWeights(stored, decay)
+    weights, own = np.full(len(terms), np.nan), np.zeros(len(terms))
+    #: By term: smoothed share of toxic uses, weight and place of the longest stored beginning.
+    seen: dict[str, tuple[float, float, int]] = {}
+    for at, (term, bad, good) in enumerate(zip(terms, toxic.tolist(), clean.tolist(), strict=True)):
+        before, stored, place = seen.get(term[:-1], (overall, 0.0, -1))
+        share = min(max((bad + PRIOR_USES * before) / (bad + good + PRIOR_USES), 1e-6), 1 - 1e-6)
+        weight = math.log(share / (1 - share)) - base
+        if abs(weight - stored) >= LEAST_CHANGE:
+            weights[at], own[at] = weight, good
+            if place >= 0:
+                own[place] -= good
+            stored, place = weight, at
+        seen[term] = share, stored, place
+    return weights, own
+
+
+def _load_weights(terms: DataFrame, name: str, n_clean: int) -> WordWeights:
+    """The stored weights of one of the two models, with the decay rate over its clean words."""
+    stored = terms.where(F.col(f"{name}_weight").isNotNull())  # Arrow turns NaN from pandas into null
+    common = stored.groupBy(F.round(f"{name}_weight", 2).alias("weight")).agg(F.sum(f"{name}_own").alias("own")).toPandas()
+    shares = np.maximum(common["own"].to_numpy(), 0) / n_clean
+    scores = np.append(common["weight"].to_numpy(), 0.0) - WORD_COST
+    decay = _decay(scores, np.append(shares, max(0.0, 1 - shares.sum())))
+    rows = stored.select("term", f"{name}_weight").toPandas()
+    return WordWeights(dict(zip(rows["term"], rows[f"{name}_weight"].tolist(), strict=True)), decay)
 
 
 def _slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -213,8 +224,8 @@ def fit(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS)
     """Learn a model from ``labels`` (doc_id, toxic 0/1) of ``docs`` (doc_id, text).
 
     The fit uses at most ``fit_documents`` labelled documents. Their ids are sent to all tasks, so the texts stay where
-    they are. Words are counted on the executors; the driver receives the beginnings and words that these
-    documents use often enough, and two numbers for each document.
+    they are. Words are counted and weighed on the executors. The driver receives the stored weights and two
+    numbers for each document of the half that the curve is fitted on; the other half weighs its words.
     """
     picked = (
         labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -234,24 +245,37 @@ def fit(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS)
     words = rows.mapInPandas(_word_uses, "word string, u0 long, u1 long, u2 long, u3 long").groupBy("word").agg(*total)
     beginnings = f"transform(sequence({SHORTEST}, greatest(length(word), {SHORTEST})), n -> left(word, n))"
     term = F.expr(f"explode(array_append(if(length(word) < {SHORTEST}, array(), {beginnings}), concat(word, '{END}')))")
-    terms = words.select(term.alias("term"), *columns).groupBy("term").agg(*total)
-    counted = terms.where(f"u0 + u1 + u2 + u3 >= {LEAST_USES}").toPandas()
-    counted = counted.iloc[np.argsort(counted["term"].str.len().to_numpy(), kind="stable")]
+    terms = words.select(term.alias("term"), *columns).groupBy("term").agg(*total).where(f"u0 + u1 + u2 + u3 >= {LEAST_USES}")
     uses = words.agg(*total).first()
-    names, numbers = counted["term"].tolist(), [counted[c].to_numpy() for c in columns]
-    halves = [weigh(names, numbers[2 * h + 1], numbers[2 * h], uses[2 * h + 1], uses[2 * h]) for h in (0, 1)]
-    model = ToxicityModel(weigh(names, numbers[1] + numbers[3], numbers[0] + numbers[2], uses[1] + uses[3], uses[0] + uses[2]))
-    shared = docs.sparkSession.sparkContext.broadcast(halves)
+    if not uses[0] or not uses[1]:
+        return ToxicityModel(curve=(math.log(n_bad / n_good), 0.0, 0.0))
+
+    def weigh_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([*frames, pd.DataFrame({name: [] for name in ["term", *columns]})])
+        rows = rows.iloc[np.argsort(rows["term"].map(len).to_numpy(dtype=int), kind="stable")]
+        names, (u0, u1, u2, u3) = rows["term"].tolist(), (rows[c].to_numpy(dtype=float) for c in columns)
+        half = weigh(names, u1, u0, uses[1], uses[0])
+        whole = weigh(names, u1 + u3, u0 + u2, uses[1] + uses[3], uses[0] + uses[2])
+        yield pd.DataFrame({"term": names, "half_weight": half[0], "half_own": half[1], "whole_weight": whole[0], "whole_own": whole[1]})
+
+    # Beginnings of one another start with the same letters, so each task has all it needs.
+    path = f"{new_work_dir(docs.sparkSession, 'toxicity')}/weights"
+    terms.repartition(F.left("term", F.lit(SHORTEST))).mapInPandas(
+        weigh_all, "term string, half_weight double, half_own double, whole_weight double, whole_own double"
+    ).write.parquet(path)
+    terms = docs.sparkSession.read.parquet(path)
+    shared = docs.sparkSession.sparkContext.broadcast(_load_weights(terms, "half", uses[0]))
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in _slices(frames):
-            found = [evidence(passages(text or "", shared.value[1 - half])[1]) for half, text in zip(frame["half"], frame["text"], strict=True)]
+            found = [evidence(passages(text or "", shared.value)[1]) for text in frame["text"]]
             yield pd.DataFrame({"toxic": frame["toxic"].to_numpy(), "evidence": found})
 
-    seen = rows.mapInPandas(measure, "toxic int, evidence double").toPandas()
-    found = seen["evidence"].to_numpy()
-    model.curve = _logistic(np.column_stack([found, np.log1p(found)]), seen["toxic"].to_numpy(dtype=float))
-    return model
+    seen = rows.where("half = 1").mapInPandas(measure, "toxic int, evidence double").toPandas()
+    shared.destroy()
+    found = seen["evidence"].to_numpy(dtype=float)
+    curve = _logistic(np.column_stack([found, np.log1p(found)]), seen["toxic"].to_numpy(dtype=float))
+    return ToxicityModel(_load_weights(terms, "whole", uses[0] + uses[2]), curve)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
