@@ -230,6 +230,10 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
             ids = [np.array(a.split(), dtype=np.int32) for a, _ in pairs]
             columns = [pa.array(ids, pa.list_(pa.int32())), pa.array([b for _, b in pairs], pa.string())]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=schema.names)
+        # Python workers live on for other jobs, which need the memory more than the next task needs the words.
+        del tokenizer
+        load_tokenizer.cache_clear()
+        pa.default_memory_pool().release_unused()
 
     return base.mapInArrow(encode, schema)
 
