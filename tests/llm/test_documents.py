@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -198,7 +199,7 @@ def test_all_maximal_segments_are_found():
 def test_dense_passage_counts_though_its_words_were_used_before():
     # The listed words stand for toxic ones in this made-up text.
     bad = ["snark", "grumble", "sneer", "growl", "hiss"]
-    words = toxicity.WordWeights({f"{word}$": 3.0 for word in bad}, 1.0)
+    words = toxicity.WordWeights(pa.table({"term": [f"{word}$" for word in bad], "weight": [3.0] * 5}))
     scattered = " ".join(f"{prose(i, 300)} {word}" for i, word in enumerate(bad))
     text = f"{scattered} {prose(9, 300)} {' '.join(bad)} {prose(10, 100)}"
     _, found = toxicity.passages(text, words)

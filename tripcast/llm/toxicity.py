@@ -18,6 +18,7 @@ word has evidence and every score is the share of toxic labels (one half if ther
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections import Counter
@@ -60,13 +61,20 @@ SIGNIFICANT = 0.05
 ROWS_AT_ONCE = 500
 
 
-@dataclass
 class WordWeights:
-    """Log-odds by word (with its end mark) or beginning, and the decay rate of chance passages' scores."""
+    """Log-odds by word (with its end mark) or beginning, and the decay rate of chance passages' scores.
+
+    ``stored`` has the columns term and weight. It is small enough to be sent around; only who looks up words unpacks it.
+    """
+
+    def __init__(self, stored: pa.Table | None = None, decay: float = 1.0):
+        self.stored = pa.table({"term": pa.array([], pa.string()), "weight": pa.array([], pa.float64())}) if stored is None else stored
+        self.decay = decay
+        self.known: dict[str, float] = {}
 
-    weights: dict[str, float] = field(default_factory=dict)
-    decay: float = 1.0
-    known: dict[str, float] = field(default_factory=dict, repr=False, compare=False)
+    @functools.cached_property
+    def weights(self) -> dict[str, float]:
+        return dict(zip(self.stored["term"].to_pylist(), self.stored["weight"].to_pylist(), strict=True))
 
     def of(self, word: str) -> float:
         """The weight of the longest stored beginning of ``word``."""
@@ -200,8 +208,7 @@ def _load_weights(terms: DataFrame, name: str, n_clean: int) -> WordWeights:
     shares = np.maximum(common["own"].to_numpy(), 0) / n_clean
     scores = np.append(common["weight"].to_numpy(), 0.0) - WORD_COST
     decay = _decay(scores, np.append(shares, max(0.0, 1 - shares.sum())))
-    rows = stored.select("term", f"{name}_weight").toPandas()
-    return WordWeights(dict(zip(rows["term"], rows[f"{name}_weight"].tolist(), strict=True)), decay)
+    return WordWeights(stored.select("term", F.col(f"{name}_weight").alias("weight")).toArrow(), decay)
 
 
 def _slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
