@@ -6,7 +6,6 @@ import os
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tripdata import canonical, trip, trips_df, ts
 from tripcast import schema as S
