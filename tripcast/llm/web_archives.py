@@ -37,6 +37,8 @@ RECORDS_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdx"
 PAGE_URN = "urn:x-page:"
 #: Compressed bytes after which a task starts another package, and bytes read at once.
 PACKAGE_BYTES, RANGE_BYTES = 1 << 30, 8 << 20
+#: Tasks that share the ranges; with more ranges than this, a task reads several.
+MOST_TASKS = 20_000
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURED = "2025-01-01T00:00:00Z"
 
@@ -136,7 +138,7 @@ def zip_members(file: BinaryIO, length: int) -> list[Member]:
     return members
 
 
-def record_ranges(file: BinaryIO, length: int) -> Iterator[tuple[int, int]]:
+def record_ranges(file: BinaryIO, length: int, range_bytes: int) -> Iterator[tuple[int, int]]:
     """(start, end) of runs of whole records in the package's stored WARC members."""
     members = [m for m in zip_members(file, length) if m.stored]
     records = [m for m in members if m.name.endswith((".warc.gz", ".warc"))]
@@ -149,7 +151,7 @@ def record_ranges(file: BinaryIO, length: int) -> Iterator[tuple[int, int]]:
     for line in file.read(index.size).splitlines():
         _, at, size = line.rsplit(b" ", 2)
         end = int(at) + int(size)
-        if end - start >= RANGE_BYTES:
+        if end - start >= range_bytes:
             yield base + start, base + end
             start = end
     if end > start:
@@ -185,8 +187,8 @@ def parse_record(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
     return warc, headers(http), payload
 
 
-def read_records(packages: DataFrame) -> DataFrame:
-    """Every record of the packages whose ``path`` is given.
+def read_records(packages: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Every record of the packages whose ``path`` is given, read in ranges of at least ``range_bytes``.
 
     Returns page_id, url, record_type, payload_bytes and payload_digest of the full payload,
     refers_to, and the payload itself (null for revisits). Lengths and digests of responses are
@@ -196,7 +198,7 @@ def read_records(packages: DataFrame) -> DataFrame:
         for path in (path for frame in frames for path in frame["path"]):
             system, name = pyarrow.fs.FileSystem.from_uri(path)
             with system.open_input_file(name) as file:
-                yield pd.DataFrame([(path, *r) for r in record_ranges(file, file.size())], columns=["path", "start", "end"])
+                yield pd.DataFrame([(path, *r) for r in record_ranges(file, file.size(), range_bytes)], columns=["path", "start", "end"])
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in (part for frame in frames for part in frame.itertuples(index=False)):
@@ -220,8 +222,11 @@ def read_records(packages: DataFrame) -> DataFrame:
         "refers_to long, payload binary"
     )
     columns = [field.split()[0] for field in schema.split(", ")]
-    ranges = packages.select("path").mapInPandas(locate, "path string, start long, end long")
-    return ranges.repartition("path", "start").mapInPandas(read, schema)
+    listing = f"{new_work_dir(packages.sparkSession, 'archive-ranges')}/ranges"
+    packages.select("path").mapInPandas(locate, "path string, start long, end long").write.parquet(listing)
+    ranges = packages.sparkSession.read.parquet(listing)
+    # The table of ranges is tiny, so Spark would give it to one task unless told how many to use.
+    return ranges.repartition(min(max(ranges.count(), 1), MOST_TASKS)).mapInPandas(read, schema)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
