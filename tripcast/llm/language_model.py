@@ -1,9 +1,11 @@
 """Score whole texts with a gated recurrent language model trained on the corpus itself.
 
-A token's probability is that of its class, which a small recurrent network predicts from all tokens
-before it in the text, times its share of the class, which comes from counts over all training texts.
-The commonest words are classes of their own; the others are classed by their last letters. The
-network's state is carried on from window to window to the end of a text, however long.
+A token's probability has up to three factors. A small recurrent network predicts the token's class
+from all tokens before it in the text, and, in a second softmax, which of the class's common words it
+is, or that it is another. Another word then has its share of the class's other words, which comes
+from counts over all training texts. The commonest words are classes of their own; the others are
+classed by their last letters. The network's state is carried on from window to window to the end of
+a text, however long.
 
 Training is spread over the data: in each round every task trains the same network on its part with
 truncated backpropagation, and the averaged weights start the next round. Every training text is
@@ -11,7 +13,8 @@ used in one of the rounds. The counts of common words, a bounded table, go to ev
 tokens meet their counts in a shuffle, where no key is frequent by construction.
 
 Tokens are runs of anything but ASCII blanks, with A-Z in lower case, and one end of text. Null texts
-count as empty and have the end only. Repeated rows are scored each on its own.
+count as empty and have the end only. Repeated rows are scored each on its own. Without training
+texts the network stays as it began and every token is an unseen one.
 """
 
 from __future__ import annotations
@@ -19,8 +22,10 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,12 +38,18 @@ END = b" "
 #: A word is common if it makes up at least this part of the training tokens, so that there are at most as many.
 COMMON_WORDS = 1_000_000
 #: Classes: the commonest tokens, then groups by last letters.
-OWN_CLASSES, LETTER_CLASSES = 24, 40
+OWN_CLASSES, LETTER_CLASSES = 48, 80
 CLASSES = OWN_CLASSES + LETTER_CLASSES
+#: Places in a class: the first for all words without a place, the others for the class's commonest words.
+PLACES = 16
 UNITS = 16
-ONES, IDENTITY = np.ones(CLASSES, dtype=np.float32), np.eye(CLASSES, dtype=np.float32)
+#: Weight of a place that no token takes.
+UNUSED = 1e-3
+ONES = np.ones(CLASSES, dtype=np.float32)
 #: Tokens in a training piece, in a window of backpropagation, and pieces trained on together.
 PIECE, WINDOW, TOGETHER = 256, 16, 1024
+#: States that wait until their tokens' chances are computed together.
+SCORED_TOGETHER = 1 << 14
 ROUNDS, RATE = 2, 0.01
 #: Tokens remembered by a task; a full memory is emptied.
 REMEMBERED = 500_000
@@ -63,29 +74,53 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+def blocks(n: int) -> Iterator[slice]:
+    """Runs of rows whose scores for all classes stay in the processor's cache."""
+    return (slice(start, start + 1024) for start in range(0, n, 1024))
+
+
+def groups_of(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each different value with the places where it stands."""
+    order = np.argsort(values.astype(np.int16), kind="stable")
+    values = values[order]
+    cuts = [0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(order)]
+    for start, end in pairwise(cuts) if len(order) else ():
+        yield int(values[start]), order[start:end]
+
+
 class GatedNetwork:
-    """A gated recurrent unit that predicts the next token's class from the classes so far."""
+    """A gated recurrent unit that predicts the next token from the tokens so far.
+
+    Tokens are given by cell: the number of their class times ``PLACES``, plus their place in it.
+    """
 
-    SHAPES = ((CLASSES, 3 * UNITS), (UNITS, 2 * UNITS), (UNITS, UNITS), (3 * UNITS,), (UNITS, CLASSES), (CLASSES,))
+    SHAPES = (
+        (CLASSES * PLACES, 3 * UNITS), (UNITS, 2 * UNITS), (UNITS, UNITS), (3 * UNITS,), (UNITS, CLASSES), (CLASSES,),
+        (CLASSES, UNITS, PLACES), (CLASSES, PLACES),
+    )
 
     def __init__(self, weights: np.ndarray):
         cuts = np.cumsum([math.prod(shape) for shape in self.SHAPES])[:-1]
         self.flat = np.asarray(weights, dtype=np.float32)
-        self.inputs, self.gates, self.candidate, self.offset, self.output, self.bias = (
+        self.inputs, self.gates, self.candidate, self.offset, self.output, self.bias, self.places, self.place_bias = (
             part.reshape(shape) for part, shape in zip(np.split(self.flat, cuts), self.SHAPES, strict=True)
         )
 
     @classmethod
-    def fresh(cls, shares: np.ndarray) -> GatedNetwork:
-        """Small random weights; at first every class has its share of the tokens."""
+    def fresh(cls, mass: np.ndarray) -> GatedNetwork:
+        """Small random weights; at first every cell has its share of the tokens, given by ``mass``."""
         random = np.random.default_rng(7)
-        parts = [random.normal(0, 0.2, shape).ravel() for shape in cls.SHAPES[:-1]]
-        parts[3][:] = 0
-        parts[4] *= 0.1
-        return cls(np.concatenate([*parts, np.log(shares)]))
+        network = cls(np.concatenate([random.normal(0, 0.2, shape).ravel() for shape in cls.SHAPES]))
+        network.offset[:] = 0
+        network.output *= 0.1
+        network.places *= 0.1
+        by_class = mass.reshape(CLASSES, PLACES)
+        network.bias[:] = np.log(by_class.sum(axis=1) / mass.sum())
+        network.place_bias[:] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        return network
 
     def step(self, state: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, ...]:
-        """New state after the classes ``given``, with what backpropagation needs."""
+        """New state after the cells ``given``, with what backpropagation needs."""
         x = self.inputs[given] + self.offset
         both = _sigmoid(x[:, :2 * UNITS] + state @ self.gates)
         update, reset = both[:, :UNITS], both[:, UNITS:]
@@ -93,73 +128,115 @@ class GatedNetwork:
         new = np.tanh(x[:, 2 * UNITS:] + held @ self.candidate)
         return state + update * (new - state), update, reset, held, new
 
-    def class_scores(self, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def class_scores(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Exponentials of the classes' scores, which the bounded state keeps small, and their sums."""
-        scores = state @ self.output
+        scores = states @ self.output
         scores += self.bias
         np.exp(scores, out=scores)
         return scores, scores @ ONES
 
+    def place_scores(self, states: np.ndarray, kinds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each class of several words: the class, the rows of it, and the chances of its places there."""
+        for kind, rows in groups_of(kinds):
+            if kind >= OWN_CLASSES:
+                scores = np.exp(states[rows] @ self.places[kind] + self.place_bias[kind])
+                yield kind, rows, scores / scores.sum(axis=1, keepdims=True)
+
+    def chances(self, states: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Natural log-probability of each cell after the state beside it."""
+        kinds, places = cells // PLACES, cells % PLACES
+        found = np.empty(len(cells), dtype=np.float32)
+        for part in blocks(len(cells)):
+            scores, sums = self.class_scores(states[part])
+            found[part] = scores[np.arange(len(sums)), kinds[part]] / sums
+        for _, rows, shares in self.place_scores(states, kinds):
+            found[rows] *= shares[np.arange(len(rows)), places[rows]]
+        return np.log(np.maximum(found, 1e-30))
+
     def log_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Natural log-probability of each whole sequence of classes."""
+        """Natural log-probability of each whole sequence of cells."""
         lengths = np.array([len(text) for text in texts])
         order = np.argsort(-lengths, kind="stable")
         total, state = np.zeros(len(texts)), np.zeros((len(texts), UNITS), dtype=np.float32)
         flat, starts = np.concatenate(texts), (np.cumsum(lengths) - lengths)[order]
         given, active = np.zeros(len(texts), dtype=np.int64), len(texts)
-        ordered = lengths[order]
-        for at in range(int(lengths.max())):
+        ordered, last = lengths[order], int(lengths.max()) - 1
+        waiting, n_waiting = [], 0
+        for at in range(last + 1):
             while ordered[active - 1] <= at:
                 active -= 1
             state = self.step(state[:active], given[:active])[0]
             given = flat[starts[:active] + at]
-            scores, sums = self.class_scores(state)
-            total[order[:active]] += np.log(np.maximum(scores[np.arange(active), given], 1e-30) / sums)
+            waiting.append((state, given, order[:active]))
+            n_waiting += active
+            if n_waiting >= SCORED_TOGETHER or at == last:
+                states, cells, owners = map(np.concatenate, zip(*waiting, strict=True))
+                total += np.bincount(owners, self.chances(states, cells), len(texts))
+                waiting, n_waiting = [], 0
         return total
 
     def gradient(self, state: np.ndarray, given: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """State after a window and the gradient of its mean loss; ``wanted`` is -1 after a piece's end."""
         grads = GatedNetwork(np.zeros_like(self.flat))
         kept = []
-        known = max(1, int((wanted >= 0).sum()))
         for at in range(wanted.shape[1]):
             before = state
             state, update, reset, held, new = self.step(state, given[:, at])
             kept.append((before, update, reset, held, new, state))
+        slopes = self._output_gradient(grads, np.concatenate([after for *_, after in kept]), wanted.T.ravel())
+        slopes = slopes.reshape(len(kept), *state.shape)
+        d_inputs = np.empty((len(kept), len(state), 3 * UNITS), dtype=np.float32)
         back = np.zeros_like(state)
-        for at in range(wanted.shape[1] - 1, -1, -1):
-            before, update, reset, held, new, after = kept[at]
-            scores, sums = self.class_scores(after)
-            target = wanted[:, at]
-            there = (target >= 0) / np.float32(known)
-            scores *= (there / sums)[:, None]
-            scores[np.arange(len(target)), target] -= there
-            grads.output[:] += after.T @ scores
-            grads.bias[:] += scores.sum(axis=0)
-            back = back + scores @ self.output.T
+        for at in range(len(kept) - 1, -1, -1):
+            before, update, reset, held, new, _ = kept[at]
+            back = back + slopes[at]
             d_new = back * update * (1 - new * new)
             d_held = d_new @ self.candidate.T
             d_gates = np.concatenate([back * (new - before) * update * (1 - update), d_held * before * reset * (1 - reset)], axis=1)
             grads.candidate[:] += held.T @ d_new
             grads.gates[:] += before.T @ d_gates
-            d_inputs = np.concatenate([d_gates, d_new], axis=1)
-            grads.offset[:] += d_inputs.sum(axis=0)
-            grads.inputs[:] += IDENTITY[given[:, at]].T @ d_inputs
+            d_inputs[at, :, :2 * UNITS], d_inputs[at, :, 2 * UNITS:] = d_gates, d_new
             back = back * (1 - update) + d_held * reset + d_gates @ self.gates.T
+        d_inputs = d_inputs.reshape(-1, 3 * UNITS)
+        grads.offset[:] = d_inputs.sum(axis=0)
+        cells = given.T.ravel()
+        order = np.argsort(cells.astype(np.int16), kind="stable")
+        first = np.flatnonzero(np.r_[True, np.diff(cells[order]) != 0])
+        grads.inputs[cells[order[first]]] = np.add.reduceat(d_inputs[order], first, axis=0)
         return state, grads.flat
 
+    def _output_gradient(self, grads: GatedNetwork, states: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The mean loss's slope in each of ``states``; those of the output weights go to ``grads``."""
+        there = (wanted >= 0) / np.float32(max(1, int((wanted >= 0).sum())))
+        kinds, places = np.maximum(wanted, 0) // PLACES, np.maximum(wanted, 0) % PLACES
+        slopes = np.empty_like(states)
+        for part in blocks(len(kinds)):
+            scores, sums = self.class_scores(states[part])
+            scores *= (there[part] / sums)[:, None]
+            scores[np.arange(len(sums)), kinds[part]] -= there[part]
+            grads.output[:] += states[part].T @ scores
+            grads.bias[:] += scores.sum(axis=0)
+            slopes[part] = scores @ self.output.T
+        for kind, rows, shares in self.place_scores(states, kinds):
+            shares[np.arange(len(rows)), places[rows]] -= 1
+            shares *= there[rows, None]
+            grads.places[kind] = states[rows].T @ shares
+            grads.place_bias[kind] = shares.sum(axis=0)
+            slopes[rows] += shares @ self.places[kind].T
+        return slopes
+
 
 class Trainer:
-    """Trains a network on class sequences as they come, with adaptive steps."""
+    """Trains a network on sequences of cells as they come, with adaptive steps."""
 
     def __init__(self, weights: np.ndarray):
         self.network = GatedNetwork(weights.copy())
         self.mean, self.square, self.steps, self.tokens = np.zeros_like(weights), np.zeros_like(weights), 0, 0
         self.pieces: list[np.ndarray] = []
 
-    def add(self, classes: np.ndarray) -> None:
-        for start in range(0, len(classes), PIECE):
-            self.pieces.append(classes[start:start + PIECE])
+    def add(self, cells: np.ndarray) -> None:
+        for start in range(0, len(cells), PIECE):
+            self.pieces.append(cells[start:start + PIECE])
             if len(self.pieces) == TOGETHER:
                 self.train()
 
@@ -185,14 +262,14 @@ class Trainer:
 
 
 class Vocabulary(dict):
-    """Numbers tokens as they come; arrays hold each number's class, hash, and count or 0 if the token isn't common."""
+    """Numbers tokens as they come; arrays hold each number's cell, hash, and count or 0 if the token isn't common.
+
+    ``common`` has the hashes, counts and cells of common tokens, in the order of the hashes.
+    """
 
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, own: list[int]):
+    def __init__(self, common: np.ndarray):
         super().__init__()
-        order = np.argsort(hashes)
-        self.common_hashes, self.common_counts = hashes[order], counts[order]
-        self.own = {value: i for i, value in enumerate(own)}
-        self.own_hashes = np.array(own, dtype=np.int64)
+        self.common = common
         self.facts, self.new = np.zeros((3, 1024), dtype=np.int64), []
 
     def __missing__(self, token: bytes) -> int:
@@ -202,21 +279,19 @@ class Vocabulary(dict):
 
     def _describe_new(self) -> None:
         hashes = np.fromiter(map(token_hash, self.new), dtype=np.int64, count=len(self.new))
-        kinds = np.fromiter(map(letter_class, self.new), dtype=np.int64, count=len(self.new))
-        for at in np.flatnonzero(np.isin(hashes, self.own_hashes)):
-            kinds[at] = self.own[int(hashes[at])]
-        counts = np.zeros(len(hashes), dtype=np.int64)
-        if len(self.common_hashes):
-            at = np.minimum(np.searchsorted(self.common_hashes, hashes), len(self.common_hashes) - 1)
-            counts = np.where(self.common_hashes[at] == hashes, self.common_counts[at], 0)
+        cells = np.fromiter(map(letter_class, self.new), dtype=np.int64, count=len(self.new)) * PLACES
+        known, counts, places = self.common
+        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        same = known[at] == hashes
+        counts, cells = np.where(same, counts[at], 0), np.where(same, places[at], cells)
         start = len(self) - len(self.new)
         while len(self) > self.facts.shape[1]:
             self.facts = np.concatenate([self.facts, np.zeros_like(self.facts)], axis=1)
-        self.facts[:, start:len(self)] = kinds, hashes, counts
+        self.facts[:, start:len(self)] = cells, hashes, counts
         self.new = []
 
     def look_up(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        """Classes, hashes and counts of each text's tokens."""
+        """Cells, hashes and counts of each text's tokens."""
         for start in range(0, len(texts), 100):
             if len(self) > REMEMBERED:
                 self.clear()
@@ -243,6 +318,31 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows(counts)
 
 
+def cells_of_common(common: pd.DataFrame, letters: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes, counts and cells of common tokens, and the mass of every cell.
+
+    ``common`` (token, letters, n) holds the end of text. ``letters`` is the mass of all training
+    tokens of each letter class: their counts, and a half for each different one.
+    """
+    end = token_hash(END)
+    common = common.assign(first=common["token"] == end).sort_values(["first", "n", "token"], ascending=[False, False, True])
+    own = np.arange(len(common)) < OWN_CLASSES
+    rank = common[~own].groupby("letters").cumcount().to_numpy() + 1
+    cells = common["letters"].to_numpy(dtype=np.int64) * PLACES
+    cells[own] = np.arange(own.sum()) * PLACES
+    cells[~own] += np.where(rank < PLACES, rank, 0)
+    mass = np.zeros(CLASSES * PLACES)
+    mass[letters.index.to_numpy(dtype=np.int64) * PLACES] = letters
+    # Tokens with a cell of their own leave the cell of their letters, which keeps room for an unseen one.
+    alone = own | (cells % PLACES > 0)
+    there = alone & (common["n"] > 0).to_numpy()
+    np.subtract.at(mass, common["letters"].to_numpy(dtype=np.int64)[there] * PLACES, common["n"].to_numpy()[there] + 0.5)
+    mass[OWN_CLASSES * PLACES::PLACES] += 0.5
+    mass[cells[alone]] = common["n"].to_numpy()[alone] + 0.5
+    order = np.argsort(common["token"].to_numpy())
+    return np.stack([common["token"], common["n"], cells]).astype(np.int64)[:, order], np.maximum(mass, UNUSED)
+
+
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Log10 probabilities of the texts of ``docs`` (doc_id, text), learnt from the rows where ``training`` holds.
 
@@ -257,40 +357,36 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
     end = token_hash(END)
-    own = [end] + [r["token"] for r in counts.where(F.col("token") != end).orderBy(F.desc("n"), "token").limit(OWN_CLASSES - 1).collect()]
-    common = counts.where(F.col("n") * COMMON_WORDS >= total).select("token", "n").toPandas()
-    # Each class also keeps room for one unseen token.
-    mass = np.full(CLASSES, 0.5)
-    kind = F.when(F.col("token").isin(own), -1).otherwise(F.col("letters"))
-    for row in counts.groupBy(kind.alias("kind")).agg(F.sum(F.col("n") + 0.5).alias("mass")).where("kind >= 0").collect():
-        mass[row["kind"]] += row["mass"]
-    seen = dict(zip(common["token"], common["n"], strict=True))
-    mass[:len(own)] += [seen.get(token, 0) for token in own]
-    table = spark.sparkContext.broadcast((common["token"].to_numpy(), common["n"].to_numpy(), own))
-
-    weights = GatedNetwork.fresh(mass / mass.sum()).flat
+    common = counts.where((F.col("n") * COMMON_WORDS >= total) | (F.col("token") == end)).toPandas()
+    if not (common["token"] == end).any():
+        common.loc[len(common)] = end, letter_class(END), 0
+    letters = counts.groupBy("letters").agg(F.sum(F.col("n") + 0.5).cast("double").alias("mass")).toPandas()
+    known, mass = cells_of_common(common, letters.set_index("letters")["mass"])
+    table = spark.sparkContext.broadcast(known)
+
+    weights = GatedNetwork.fresh(mass).flat
     for turn in range(ROUNDS):
         weights = _train(learnt.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn), table, weights)
 
     log_mass = np.log10(mass)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, network = Vocabulary(*table.value), GatedNetwork(weights)
+        words, network = Vocabulary(table.value), GatedNetwork(weights)
         for batch in batches:
-            classes, rows = [], []
-            for kinds, hashes, numbers in words.look_up(batch.column(2).to_pylist()):
+            texts, rows = [], []
+            for cells, hashes, numbers in words.look_up(batch.column(2).to_pylist()):
                 known = numbers[numbers > 0]
-                classes.append(kinds)
+                texts.append(cells)
                 rows.append((
-                    len(kinds), len(known), float(np.log10(known + 0.5).sum()), float(log_mass[kinds].sum()),
+                    len(cells), len(known), float(np.log10(known + 0.5).sum()), float(log_mass[cells].sum()),
                     hashes[numbers == 0],
                 ))
-            model = network.log_likelihoods(classes) / math.log(10) if classes else np.zeros(0)
+            model = network.log_likelihoods(texts) / math.log(10) if texts else np.zeros(0)
             types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
             columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(types)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns, pa.array(model)], names=names)
 
-    schema = "row long, doc_id long, n_tokens long, n_common long, common double, masses double, rare array<long>, classes double"
+    schema = "row long, doc_id long, n_tokens long, n_common long, common double, masses double, rare array<long>, cells double"
     names = [field.split()[0] for field in schema.split(", ")]
     docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(score, schema).write.parquet(f"{folder}/scores")
     scored = spark.read.parquet(f"{folder}/scores")
@@ -301,18 +397,20 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (shares - F.col("n_tokens") * math.log10(total + 0.5 * (types + 1))).alias("base_score"),
-        (shares - F.col("masses") + F.col("classes")).alias("score"),
+        (shares - F.col("masses") + F.col("cells")).alias("score"),
     )
 
 
 def _train(docs: DataFrame, table: object, weights: np.ndarray) -> np.ndarray:
     """Weights after one round: every task's own, averaged by its number of tokens."""
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, trainer = Vocabulary(*table.value), Trainer(weights)
+        words, trainer = Vocabulary(table.value), Trainer(weights)
         for batch in batches:
-            for kinds, _, _ in words.look_up(batch.column(0).to_pylist()):
-                trainer.add(kinds)
+            for cells, _, _ in words.look_up(batch.column(0).to_pylist()):
+                trainer.add(cells)
         trainer.train()
+        if not trainer.tokens:
+            return
         values = trainer.network.flat.astype(np.float64)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(len(values))), pa.array(values * trainer.tokens), pa.array(np.full(len(values), trainer.tokens))],
@@ -320,7 +418,7 @@ def _train(docs: DataFrame, table: object, weights: np.ndarray) -> np.ndarray:
         )
 
     parts = docs.select("text").mapInArrow(train, "at long, value double, tokens long")
-    rows = parts.groupBy("at").agg((F.sum("value") / F.sum("tokens")).alias("value")).where("value IS NOT NULL").toPandas()
+    rows = parts.groupBy("at").agg((F.sum("value") / F.sum("tokens")).alias("value")).toPandas()
     return rows.sort_values("at")["value"].to_numpy(dtype=np.float32) if len(rows) == len(weights) else weights
 
 
