@@ -49,3 +49,12 @@ def test_budgets_are_answered_from_stored_counts(spark, library):
 def test_long_texts_without_blanks(library, counter):
     text = "".join(random.Random(1).choice("abcdefghij") for _ in range(100_000))
     assert counter.total(text) == len(library.encode(text, add_special_tokens=False).ids)
+
+
+def test_a_run_seen_before_is_not_cut_again(library, monkeypatch):
+    own, cut = token_counts.PrefixCounter(token_counts.read_vocabulary()), []
+    monkeypatch.setattr(own, "pieces", lambda text, pieces=own.pieces: cut.append(text) or pieces(text))
+    text = "so it's said, twice-told  tales \n end"
+    for _ in range(2):
+        assert own.total(text) == len(library.encode(text, add_special_tokens=False).ids)
+    assert cut.count(" twice-told ") == 1

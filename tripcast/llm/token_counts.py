@@ -38,7 +38,11 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Contractions, words, numbers and signs with one blank before them, and runs of blanks.
 PIECES = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+")
 BLANKS = regex.compile(r"\s+")
-#: Pieces remembered by each Python worker, and the longest of them; a full memory is emptied.
+#: No piece goes beyond a blank that a sign or letter follows, so a text's runs can be counted one by one.
+RUN_STARTS = regex.compile(r" (?=\S)")
+#: Blanks that start no run.
+OTHER_BLANKS = re.compile(r" (?:\s|\Z)")
+#: Runs and pieces remembered by each Python worker, and the longest of them; a full memory is emptied.
 REMEMBERED_PIECES, REMEMBERED_LENGTH = 400_000, 64
 #: Tokens that a training sequence may have.
 TOKEN_LIMIT = 512
@@ -68,6 +72,7 @@ class PrefixCounter:
         self.letters = {b: letter for b, letter in byte_letters().items() if chr(b) != letter}
         self.library_pieces = ByteLevel(add_prefix_space=False)
         self.totals: dict[str, int] = {}
+        self.runs: dict[str, int] = {}
 
     def pieces(self, text: str) -> list[str]:
         if text.isascii() or not newer_characters().search(text):
@@ -78,7 +83,7 @@ class PrefixCounter:
         """Tokens of the first 1, 2, ... characters of a piece, each taken as one piece."""
         data = piece.encode()
         letters = data.decode("latin-1").translate(self.letters)
-        n, known, may_follow = len(letters), self.automaton.prefixes.get, self.automaton.has_arc
+        n, known, arcs, may_follow = len(letters), self.automaton.prefixes.get, self.automaton.table.get, self.automaton.has_arc
         last, counts = [-1] * (n + 1), [0] * (n + 1)
         for begin in range(n):
             before, count = last[begin], counts[begin] + 1
@@ -86,7 +91,9 @@ class PrefixCounter:
                 token = known(letters[begin:end])
                 if token is None:
                     break
-                if token >= 0 and not counts[end] and may_follow(before, token):
+                if token < 0 or counts[end]:
+                    continue
+                if (found := arcs((before, token))) or (found is None and may_follow(before, token)):
                     last[end], counts[end] = token, count
         if n == len(piece):
             return counts[1:]
@@ -94,17 +101,35 @@ class PrefixCounter:
 
     def _count_piece(self, piece: str) -> int:
         found = self.piece_prefixes(piece)[-1]
-        if len(piece) <= REMEMBERED_LENGTH:
-            if len(self.totals) >= REMEMBERED_PIECES:
-                self.totals.clear()
-            self.totals[piece] = found
+        self._remember(self.totals, piece, found)
         return found
 
+    def _count_run(self, run: str) -> int:
+        """Tokens of a run and the blank before it."""
+        found = self._count_pieces(f" {run}")
+        self._remember(self.runs, run, found)
+        return found
+
+    def _count_pieces(self, text: str) -> int:
+        known, count = self.totals.get, self._count_piece
+        return sum([known(piece) or count(piece) for piece in self.pieces(text)])
+
+    @staticmethod
+    def _remember(memory: dict[str, int], key: str, found: int) -> None:
+        if len(key) <= REMEMBERED_LENGTH:
+            if len(memory) >= REMEMBERED_PIECES:
+                memory.clear()
+            memory[key] = found
+
     def total(self, text: str) -> int:
         """Tokens of the whole text: the count of its last prefix."""
-        tokens, known, count = 0, self.totals.get, self._count_piece
+        tokens, known, count = 0, self.runs.get, self._count_run
         for turn, part in enumerate(self.specials.split(text)):
-            tokens += 1 if turn % 2 else sum([known(piece) or count(piece) for piece in self.pieces(part)])
+            if turn % 2:
+                tokens += 1
+                continue
+            first, *runs = RUN_STARTS.split(part) if OTHER_BLANKS.search(part) else part.split(" ")
+            tokens += self._count_pieces(first) + sum([known(run) or count(run) for run in runs])
         return tokens
 
     def prefixes(self, text: str) -> np.ndarray:
