@@ -39,6 +39,8 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 OTHER_BLANKS = re.compile("[\x1c-\x1f]")
 #: Runs and words remembered by each Python worker; a full memory is emptied.
 REMEMBERED_WORDS = 300_000
+#: The same where token ids and texts are returned, which need the worker's memory themselves.
+REMEMBERED_BESIDE_RESULTS = 60_000
 #: Rows handled at a time where token ids and texts are returned.
 ROWS_AT_ONCE = 500
 
@@ -142,8 +144,8 @@ class TokenAutomaton:
 class WordTokenizer:
     """Whole-text encoding and decoding with a vocabulary file of the ``tokenizers`` library."""
 
-    def __init__(self, contents: str):
-        spec = json.loads(contents)
+    def __init__(self, contents: str, remembered: int = REMEMBERED_WORDS):
+        spec, self.remembered = json.loads(contents), remembered
         model, split = spec["model"], spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.automaton = TokenAutomaton(model["vocab"], [tuple(m) for m in model["merges"]], model["end_of_word_suffix"])
@@ -163,7 +165,7 @@ class WordTokenizer:
         plain = word.isascii() and word.isalnum()
         letters = word if plain else "".join(map(self.letters.__getitem__, word.encode("utf-8", "replace")))
         path = self.automaton.encode_word(letters)
-        if len(self.words) >= REMEMBERED_WORDS:
+        if len(self.words) >= self.remembered:
             self.words.clear()
         found = self.words[word] = (" ".join(map(str, path)), " ".join(map(self.automaton.labels.__getitem__, path)))
         return found
@@ -172,7 +174,7 @@ class WordTokenizer:
         words = self.words.get
         pairs = [words(word) or self._word(word) for word in self.pieces.findall(run)]
         found = pairs[0] if len(pairs) == 1 else (" ".join([a for a, _ in pairs]), " ".join([b for _, b in pairs]))
-        if len(self.runs) >= REMEMBERED_WORDS:
+        if len(self.runs) >= self.remembered:
             self.runs.clear()
         self.runs[run] = found
         return found
@@ -201,9 +203,9 @@ class WordTokenizer:
 
 
 @functools.lru_cache(maxsize=2)
-def load_tokenizer(spec: str) -> WordTokenizer:
+def load_tokenizer(spec: str, remembered: int = REMEMBERED_WORDS) -> WordTokenizer:
     """The tokenizer of a vocabulary file's contents, built once in each Python worker."""
-    return WordTokenizer(spec)
+    return WordTokenizer(spec, remembered)
 
 
 def read_vocabulary(folder: str | None = None) -> str:
@@ -224,7 +226,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     at, spec = base.columns.index("text"), docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(spec.value)
+        tokenizer = load_tokenizer(spec.value, REMEMBERED_BESIDE_RESULTS)
         for batch in (whole.slice(start, ROWS_AT_ONCE) for whole in batches for start in range(0, whole.num_rows, ROWS_AT_ONCE)):
             pairs = [tokenizer.round_trip(text or "") for text in batch.column(at).to_pylist()]
             ids = [np.array(a.split(), dtype=np.int32) for a, _ in pairs]
