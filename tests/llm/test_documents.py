@@ -314,3 +314,23 @@ def test_search_matches_brute_force(spark):
         assert found[row].tolist() == best.tolist() and scores[row].tolist() == products[best].tolist()
     rows = spark.createDataFrame([(1, [1.0, 2.0]), (2, [3.0, 1.0]), (3, None), (4, [None, 1.0])], "vec_id long, vector array<double>")
     assert [tuple(r) for r in vector_search.top_k(rows, rows, 5).orderBy("query_id").collect()] == [(1, 1, 2, 5.0), (2, 1, 1, 5.0)]
+
+
+def test_a_tokenizer_remembers_no_more_words_than_it_may():
+    own = tokenization.WordTokenizer(tokenization.read_vocabulary(), remembered=5)
+    assert own.round_trip(prose(3, 200)) == tokenization.WordTokenizer(tokenization.read_vocabulary()).round_trip(prose(3, 200))
+    assert max(len(own.runs), len(own.words)) <= 5
+
+
+def test_terms_are_matched_with_the_entities_of_their_own_text(spark, tmp_path):
+    """One term beside many made-up addresses: each text meets only its own."""
+    rows = [(i, f"contact zorblat a{i // 2}@example.org{' now' * (i % 2)}", "a") for i in range(40)]
+    rows += [(100 + i, prose(i, 30), "a") for i in range(2000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        privacy._scan, "doc_id long, text_key long, base array<struct<kind:string,start:long,end:long>>, near array<struct<entity:string,term:string>>"
+    ).cache()
+    privacy.revealing_terms(docs, found, str(tmp_path))
+    pairs = spark.read.parquet(f"{tmp_path}/both").select("text_key", "entity").distinct()
+    own = found.select("text_key", F.explode("near.entity").alias("entity")).distinct()
+    assert pairs.exceptAll(own).isEmpty()

@@ -170,12 +170,15 @@ def revealing_terms(docs: DataFrame, found: DataFrame, path: str) -> DataFrame:
     possible = spark.read.parquet(f"{path}/possible")
 
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}_]+"))).alias("term")
-    uses = docs.select(F.xxhash64("text").alias("text_key"), words).join(possible.select("term").distinct(), "term").distinct()
-    uses.write.parquet(f"{path}/uses")
+    uses = docs.select(F.xxhash64("text").alias("text_key"), words).join(possible.select("term").distinct(), "term")
+    uses = uses.groupBy("text_key").agg(F.collect_set("term").alias("terms"))
+    entities = held.groupBy("text_key").agg(F.collect_set("entity").alias("entities"))
+    uses.join(entities, "text_key", "left").write.parquet(f"{path}/uses")
     uses = spark.read.parquet(f"{path}/uses")
-    documents = uses.groupBy("term").agg(F.count("*").alias("documents"))
+    documents = uses.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
     # A text holds few entities however large the corpus is, while a term may stand for ever more of them.
-    uses.join(held, "text_key").join(possible, ["entity", "term"]).write.parquet(f"{path}/both")
+    pairs = uses.select("text_key", "terms", F.explode("entities").alias("entity")).select("text_key", "entity", F.explode("terms").alias("term"))
+    pairs.join(possible, ["entity", "term"]).write.parquet(f"{path}/both")
     both = spark.read.parquet(f"{path}/both")
     together = both.groupBy("entity", "term").agg(F.count("*").alias("together"))
     revealing = possible.join(together, ["entity", "term"]).join(documents, "term").where(
