@@ -252,6 +252,17 @@ def test_language_model_takes_tiny_tables(spark, rows):
         assert len(found) == len(rows) and all(np.isfinite([r.score, r.base_score]).all() for r in found)
 
 
+def test_training_reads_numbered_texts(spark):
+    texts = [np.arange(i, i + 40, dtype=np.int16) * 7 for i in range(30)]
+    weights = language_model.GatedNetwork.fresh(np.ones(language_model.CLASSES * language_model.PLACES)).flat
+    learner = language_model.Trainer(weights)
+    for text in texts:
+        learner.add(text)
+    learner.train()
+    numbered = spark.createDataFrame([(bytearray(text.tobytes()),) for text in texts], "cells binary").coalesce(1)
+    assert np.allclose(language_model._train(numbered, weights), learner.network.flat, atol=1e-5)
+
+
 def test_network_slopes_match_differences():
     random = np.random.default_rng(2)
     cells = language_model.CLASSES * language_model.PLACES

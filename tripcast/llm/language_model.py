@@ -7,7 +7,8 @@ from counts over all training texts. The commonest words are classes of their ow
 classed by their last letters. The network's state is carried on from window to window to the end of
 a text, however long.
 
-Training is spread over the data: in each round every task trains the same network on its part with
+Texts are split into tokens and these numbered once; training and scoring read the numbers. Training is
+spread over the data: in each round every task trains the same network on its part with
 truncated backpropagation, and the averaged weights start the next round. Every training text is
 used in one of the rounds. The counts of common words, a bounded table, go to every task; rarer
 tokens meet their counts in a shuffle, where no key is frequent by construction.
@@ -46,6 +47,7 @@ UNITS = 16
 #: Weight of a place that no token takes.
 UNUSED = 1e-3
 ONES = np.ones(CLASSES, dtype=np.float32)
+LOG2_E = np.float32(math.log2(math.e))
 #: Tokens in a training piece, in a window of backpropagation, and pieces trained on together.
 PIECE, WINDOW, TOGETHER = 256, 16, 1024
 #: States that wait until their tokens' chances are computed together.
@@ -71,7 +73,10 @@ def letter_class(token: bytes) -> int:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    x = np.tanh(0.5 * x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
 def blocks(n: int) -> Iterator[slice]:
@@ -79,30 +84,27 @@ def blocks(n: int) -> Iterator[slice]:
     return (slice(start, start + 1024) for start in range(0, n, 1024))
 
 
-def groups_of(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each different value with the places where it stands."""
-    order = np.argsort(values.astype(np.int16), kind="stable")
-    values = values[order]
-    cuts = [0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(order)]
-    for start, end in pairwise(cuts) if len(order) else ():
-        yield int(values[start]), order[start:end]
+def with_ones(states: np.ndarray) -> np.ndarray:
+    """``states`` with a column of ones at the end."""
+    return np.concatenate([states, np.ones((len(states), 1), dtype=states.dtype)], axis=1)
 
 
 class GatedNetwork:
     """A gated recurrent unit that predicts the next token from the tokens so far.
 
     Tokens are given by cell: the number of their class times ``PLACES``, plus their place in it.
+    The last row of ``output`` is added to all scores, so states come to it with a one at their end.
     """
 
     SHAPES = (
-        (CLASSES * PLACES, 3 * UNITS), (UNITS, 2 * UNITS), (UNITS, UNITS), (3 * UNITS,), (UNITS, CLASSES), (CLASSES,),
+        (CLASSES * PLACES, 3 * UNITS), (UNITS, 2 * UNITS), (UNITS, UNITS), (3 * UNITS,), (UNITS + 1, CLASSES),
         (CLASSES, UNITS, PLACES), (CLASSES, PLACES),
     )
 
     def __init__(self, weights: np.ndarray):
         cuts = np.cumsum([math.prod(shape) for shape in self.SHAPES])[:-1]
         self.flat = np.asarray(weights, dtype=np.float32)
-        self.inputs, self.gates, self.candidate, self.offset, self.output, self.bias, self.places, self.place_bias = (
+        self.inputs, self.gates, self.candidate, self.offset, self.output, self.places, self.place_bias = (
             part.reshape(shape) for part, shape in zip(np.split(self.flat, cuts), self.SHAPES, strict=True)
         )
 
@@ -112,16 +114,15 @@ class GatedNetwork:
         random = np.random.default_rng(7)
         network = cls(np.concatenate([random.normal(0, 0.2, shape).ravel() for shape in cls.SHAPES]))
         network.offset[:] = 0
-        network.output *= 0.1
+        network.output[:UNITS] *= 0.1
         network.places *= 0.1
         by_class = mass.reshape(CLASSES, PLACES)
-        network.bias[:] = np.log(by_class.sum(axis=1) / mass.sum())
+        network.output[UNITS] = np.log(by_class.sum(axis=1) / mass.sum())
         network.place_bias[:] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
         return network
 
-    def step(self, state: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, ...]:
-        """New state after the cells ``given``, with what backpropagation needs."""
-        x = self.inputs[given] + self.offset
+    def step(self, state: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, ...]:
+        """New state after tokens whose rows of ``inputs`` plus ``offset`` are ``x``, with what backpropagation needs."""
         both = _sigmoid(x[:, :2 * UNITS] + state @ self.gates)
         update, reset = both[:, :UNITS], both[:, UNITS:]
         held = reset * state
@@ -130,17 +131,23 @@ class GatedNetwork:
 
     def class_scores(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Exponentials of the classes' scores, which the bounded state keeps small, and their sums."""
-        scores = states @ self.output
-        scores += self.bias
-        np.exp(scores, out=scores)
+        scores = states @ (self.output * LOG2_E)
+        np.exp2(scores, out=scores)
         return scores, scores @ ONES
 
-    def place_scores(self, states: np.ndarray, kinds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each class of several words: the class, the rows of it, and the chances of its places there."""
-        for kind, rows in groups_of(kinds):
-            if kind >= OWN_CLASSES:
-                scores = np.exp(states[rows] @ self.places[kind] + self.place_bias[kind])
-                yield kind, rows, scores / scores.sum(axis=1, keepdims=True)
+    def place_scores(self, states: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]], np.ndarray, np.ndarray]:
+        """For the tokens in classes of several words: their rows ordered by class, each class's part, their states and places' chances."""
+        rows = np.flatnonzero(kinds >= OWN_CLASSES)
+        rows = rows[np.argsort(kinds[rows].astype(np.int16), kind="stable")]
+        ordered, states = kinds[rows], states[rows, :UNITS]
+        cuts = np.flatnonzero(np.diff(ordered, prepend=-1)).tolist()
+        parts = [(int(ordered[start]), slice(start, end)) for start, end in pairwise([*cuts, len(rows)])]
+        scores = self.place_bias[ordered]
+        for kind, part in parts:
+            scores[part] += states[part] @ self.places[kind]
+        np.exp(scores, out=scores)
+        scores /= (scores @ ONES[:PLACES])[:, None]
+        return rows, parts, states, scores
 
     def chances(self, states: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """Natural log-probability of each cell after the state beside it."""
@@ -149,8 +156,8 @@ class GatedNetwork:
         for part in blocks(len(cells)):
             scores, sums = self.class_scores(states[part])
             found[part] = scores[np.arange(len(sums)), kinds[part]] / sums
-        for _, rows, shares in self.place_scores(states, kinds):
-            found[rows] *= shares[np.arange(len(rows)), places[rows]]
+        rows, _, _, shares = self.place_scores(states, kinds)
+        found[rows] *= shares[np.arange(len(rows)), places[rows]]
         return np.log(np.maximum(found, 1e-30))
 
     def log_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -162,67 +169,77 @@ class GatedNetwork:
         given, active = np.zeros(len(texts), dtype=np.int64), len(texts)
         ordered, last = lengths[order], int(lengths.max()) - 1
         waiting, n_waiting = [], 0
+        inputs = self.inputs + self.offset
         for at in range(last + 1):
             while ordered[active - 1] <= at:
                 active -= 1
-            state = self.step(state[:active], given[:active])[0]
+            state = self.step(state[:active], inputs.take(given[:active], axis=0))[0]
             given = flat[starts[:active] + at]
             waiting.append((state, given, order[:active]))
             n_waiting += active
             if n_waiting >= SCORED_TOGETHER or at == last:
                 states, cells, owners = map(np.concatenate, zip(*waiting, strict=True))
-                total += np.bincount(owners, self.chances(states, cells), len(texts))
+                total += np.bincount(owners, self.chances(with_ones(states), cells), len(texts))
                 waiting, n_waiting = [], 0
         return total
 
     def gradient(self, state: np.ndarray, given: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """State after a window and the gradient of its mean loss; ``wanted`` is -1 after a piece's end."""
         grads = GatedNetwork(np.zeros_like(self.flat))
+        cells = given.T.ravel()
+        inputs = (self.inputs + self.offset).take(cells, axis=0).reshape(given.shape[1], len(state), 3 * UNITS)
         kept = []
-        for at in range(wanted.shape[1]):
+        for x in inputs:
             before = state
-            state, update, reset, held, new = self.step(state, given[:, at])
-            kept.append((before, update, reset, held, new, state))
-        slopes = self._output_gradient(grads, np.concatenate([after for *_, after in kept]), wanted.T.ravel())
+            state, *others = self.step(state, x)
+            kept.append((before, *others, state))
+        slopes = self._output_gradient(grads, with_ones(np.concatenate([after for *_, after in kept])), wanted.T.ravel())
         slopes = slopes.reshape(len(kept), *state.shape)
-        d_inputs = np.empty((len(kept), len(state), 3 * UNITS), dtype=np.float32)
+        d_inputs = inputs  # each step's inputs give way to their slopes
         back = np.zeros_like(state)
         for at in range(len(kept) - 1, -1, -1):
-            before, update, reset, held, new, _ = kept[at]
-            back = back + slopes[at]
-            d_new = back * update * (1 - new * new)
+            before, update, reset, _, new, _ = kept[at]
+            back += slopes[at]
+            d_new, d_gates = d_inputs[at, :, 2 * UNITS:], d_inputs[at, :, :2 * UNITS]
+            carried = back * update
+            np.multiply(carried, 1 - new * new, out=d_new)
             d_held = d_new @ self.candidate.T
-            d_gates = np.concatenate([back * (new - before) * update * (1 - update), d_held * before * reset * (1 - reset)], axis=1)
-            grads.candidate[:] += held.T @ d_new
-            grads.gates[:] += before.T @ d_gates
-            d_inputs[at, :, :2 * UNITS], d_inputs[at, :, 2 * UNITS:] = d_gates, d_new
-            back = back * (1 - update) + d_held * reset + d_gates @ self.gates.T
+            d_held *= reset
+            back -= carried
+            d_gates[:, :UNITS] = carried * (new - before) * (1 - update)
+            d_gates[:, UNITS:] = d_held * before * (1 - reset)
+            back += d_held
+            back += d_gates @ self.gates.T
         d_inputs = d_inputs.reshape(-1, 3 * UNITS)
+        befores, helds = (np.concatenate([step[i] for step in kept]) for i in (0, 3))
+        grads.gates[:] = befores.T @ d_inputs[:, :2 * UNITS]
+        grads.candidate[:] = helds.T @ d_inputs[:, 2 * UNITS:]
         grads.offset[:] = d_inputs.sum(axis=0)
-        cells = given.T.ravel()
         order = np.argsort(cells.astype(np.int16), kind="stable")
-        first = np.flatnonzero(np.r_[True, np.diff(cells[order]) != 0])
-        grads.inputs[cells[order[first]]] = np.add.reduceat(d_inputs[order], first, axis=0)
+        first = np.flatnonzero(np.diff(cells[order], prepend=-1))
+        grads.inputs[cells[order[first]]] = np.add.reduceat(d_inputs.take(order, axis=0), first, axis=0)
         return state, grads.flat
 
     def _output_gradient(self, grads: GatedNetwork, states: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """The mean loss's slope in each of ``states``; those of the output weights go to ``grads``."""
         there = (wanted >= 0) / np.float32(max(1, int((wanted >= 0).sum())))
         kinds, places = np.maximum(wanted, 0) // PLACES, np.maximum(wanted, 0) % PLACES
-        slopes = np.empty_like(states)
+        slopes = np.empty((len(states), UNITS), dtype=np.float32)
         for part in blocks(len(kinds)):
             scores, sums = self.class_scores(states[part])
-            scores *= (there[part] / sums)[:, None]
-            scores[np.arange(len(sums)), kinds[part]] -= there[part]
-            grads.output[:] += states[part].T @ scores
-            grads.bias[:] += scores.sum(axis=0)
-            slopes[part] = scores @ self.output.T
-        for kind, rows, shares in self.place_scores(states, kinds):
-            shares[np.arange(len(rows)), places[rows]] -= 1
-            shares *= there[rows, None]
-            grads.places[kind] = states[rows].T @ shares
-            grads.place_bias[kind] = shares.sum(axis=0)
-            slopes[rows] += shares @ self.places[kind].T
+            scores[np.arange(len(sums)), kinds[part]] -= sums
+            share = (there[part] / sums)[:, None]
+            grads.output[:] += (states[part] * share).T @ scores
+            np.multiply(scores @ self.output[:UNITS].T, share, out=slopes[part])
+        rows, parts, states, shares = self.place_scores(states, kinds)
+        shares[np.arange(len(rows)), places[rows]] -= 1
+        shares *= there[rows, None]
+        back = np.empty_like(states)
+        for kind, part in parts:
+            grads.places[kind] = states[part].T @ shares[part]
+            grads.place_bias[kind] = shares[part].sum(axis=0)
+            back[part] = shares[part] @ self.places[kind].T
+        slopes[rows] += back
         return slopes
 
 
@@ -364,36 +381,46 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     known, mass = cells_of_common(common, letters.set_index("letters")["mass"])
     table = spark.sparkContext.broadcast(known)
 
-    weights = GatedNetwork.fresh(mass).flat
-    for turn in range(ROUNDS):
-        weights = _train(learnt.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn), table, weights)
-
     log_mass = np.log10(mass)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, network = Vocabulary(table.value), GatedNetwork(weights)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Vocabulary(table.value)
         for batch in batches:
-            texts, rows = [], []
-            for cells, hashes, numbers in words.look_up(batch.column(2).to_pylist()):
+            rows = []
+            for cells, hashes, numbers in words.look_up(batch.column(3).to_pylist()):
                 known = numbers[numbers > 0]
-                texts.append(cells)
                 rows.append((
                     len(cells), len(known), float(np.log10(known + 0.5).sum()), float(log_mass[cells].sum()),
-                    hashes[numbers == 0],
+                    hashes[numbers == 0], cells.astype(np.int16).tobytes(),
                 ))
-            model = network.log_likelihoods(texts) / math.log(10) if texts else np.zeros(0)
-            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
+            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.binary())
             columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(types)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns, pa.array(model)], names=names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *columns], names=names)
 
-    schema = "row long, doc_id long, n_tokens long, n_common long, common double, masses double, rare array<long>, cells double"
+    schema = "row long, doc_id long, turn long, n_tokens long, n_common long, common double, masses double, rare array<long>, cells binary"
     names = [field.split()[0] for field in schema.split(", ")]
-    docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(score, schema).write.parquet(f"{folder}/scores")
-    scored = spark.read.parquet(f"{folder}/scores")
-    rare = scored.select("row", F.explode("rare").alias("token")).join(counts.select("token", "n"), "token", "left")
+    turn = F.when(training, F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)))
+    docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", turn.alias("turn"), "text").mapInArrow(encode, schema).write.parquet(f"{folder}/cells")
+    encoded = spark.read.parquet(f"{folder}/cells")
+
+    weights = GatedNetwork.fresh(mass).flat
+    for turn in range(ROUNDS):
+        weights = _train(encoded.where(F.col("turn") == turn), weights)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = GatedNetwork(weights)
+        for batch in batches:
+            texts = cells_of(batch.column("cells"))
+            model = network.log_likelihoods(texts) / math.log(10) if texts else np.zeros(0)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(model)], names=batch.schema.names)
+
+    scored = encoded.select("row", "doc_id", "n_tokens", "n_common", "common", "masses", "cells").mapInArrow(
+        score, "row long, doc_id long, n_tokens long, n_common long, common double, masses double, cells double"
+    )
+    rare = encoded.select("row", F.explode("rare").alias("token")).join(counts.select("token", "n"), "token", "left")
     rare = rare.groupBy("row").agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_sum"))
     shares = F.col("common") + F.coalesce("rare_sum", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (shares - F.col("n_tokens") * math.log10(total + 0.5 * (types + 1))).alias("base_score"),
@@ -401,12 +428,17 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     )
 
 
-def _train(docs: DataFrame, table: object, weights: np.ndarray) -> np.ndarray:
+def cells_of(column: pa.Array) -> list[np.ndarray]:
+    """Each text's cells, as they are kept between the steps."""
+    return [np.frombuffer(cells, dtype=np.int16) for cells in column.to_pylist()]
+
+
+def _train(encoded: DataFrame, weights: np.ndarray) -> np.ndarray:
     """Weights after one round: every task's own, averaged by its number of tokens."""
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, trainer = Vocabulary(table.value), Trainer(weights)
+        trainer = Trainer(weights)
         for batch in batches:
-            for cells, _, _ in words.look_up(batch.column(0).to_pylist()):
+            for cells in cells_of(batch.column(0)):
                 trainer.add(cells)
         trainer.train()
         if not trainer.tokens:
@@ -417,7 +449,7 @@ def _train(docs: DataFrame, table: object, weights: np.ndarray) -> np.ndarray:
             names=["at", "value", "tokens"],
         )
 
-    parts = docs.select("text").mapInArrow(train, "at long, value double, tokens long")
+    parts = encoded.select("cells").mapInArrow(train, "at long, value double, tokens long")
     rows = parts.groupBy("at").agg((F.sum("value") / F.sum("tokens")).alias("value")).toPandas()
     return rows.sort_values("at")["value"].to_numpy(dtype=np.float32) if len(rows) == len(weights) else weights
 
