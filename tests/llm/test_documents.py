@@ -252,6 +252,14 @@ def test_language_model_takes_tiny_tables(spark, rows):
         assert len(found) == len(rows) and all(np.isfinite([r.score, r.base_score]).all() for r in found)
 
 
+def test_only_shared_names_are_ranked_again():
+    names = np.array([3, 0, 1, 1, 3, 3])
+    suffix_arrays.refine(names, np.array([0, 4, 5]), np.array([2, 0, 2]))
+    assert names.tolist() == [4, 0, 1, 1, 3, 4]
+    suffix_arrays.refine(names, np.array([2, 3]), np.array([5, 4]))
+    assert names.tolist() == [4, 0, 2, 1, 3, 4]
+
+
 def test_training_reads_numbered_texts(spark):
     texts = [np.arange(i, i + 40, dtype=np.int16) * 7 for i in range(30)]
     weights = language_model.GatedNetwork.fresh(np.ones(language_model.CLASSES * language_model.PLACES)).flat
