@@ -47,6 +47,23 @@ def test_deliveries_equal_a_full_rebuild_and_touch_only_their_days(spark, scratc
     assert canonical(incremental.read_table(spark, table).collect()) == canonical(whole.collect())
 
 
+def test_a_delivery_is_read_once_for_its_rows_and_counts(spark, scratch):
+    table, read = f"{scratch}/table", spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    twice = trip(ts("2025-01-01 09:00:00"), ts("2025-01-01 09:10:00"))
+    rows = trips_df(spark, [twice, twice, trip(ts("2025-01-02 09:00:00"), None), trip(ts("2025-01-03 09:00:00"), ts("2025-01-03 09:05:00"))])
+    assert incremental.add_delivery(spark, table, 1, spark.createDataFrame(rows.rdd.map(counted), rows.schema))
+    assert read.value == 4
+    assert incremental.add_delivery(spark, table, 2, rows.limit(0))
+    ledger = incremental.read_ledger(spark, table).orderBy("delivery").collect()
+    assert [tuple(r)[:5] for r in ledger] == [(1, 4, 3, 2, 3), (2, 0, 0, 0, 3)]
+    assert ledger[0].days == [dt.date(2025, 1, 1), dt.date(2025, 1, 3)] and not ledger[1].days
+
+
 def test_failed_delivery_changes_nothing_and_can_come_again(spark, scratch, monkeypatch):
     table = f"{scratch}/table"
     assert incremental.read_table(spark, table).isEmpty() and incremental.rolling_quartiles(spark, table).isEmpty()

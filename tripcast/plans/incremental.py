@@ -20,7 +20,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcast import schema as S
@@ -84,20 +84,23 @@ def add_delivery(spark: SparkSession, table: str, delivery: int, trips: DataFram
         return False
     version = f"{delivery}-{uuid.uuid4().hex[:12]}"
     staged = f"{new_work_dir(spark, 'delivery')}/silver"
-    files.write_parquet(cleaning.standard_silver(trips).withColumn(DATE, F.to_date(S.PICKUP)), staged)
+    # The write that reads the delivery also gives both counts and the days, so no other scan is needed for them.
+    offered, cleaned, rows = Observation(), Observation(), F.count(F.lit(1)).alias("rows")
+    silver = cleaning.standard_silver(trips.observe(offered, rows)).withColumn(DATE, F.to_date(S.PICKUP))
+    files.write_parquet(silver.observe(cleaned, rows, F.collect_set(DATE).alias("days")), staged)
     new = spark.read.parquet(staged)
-    per_day = {row[DATE]: row["count"] for row in new.groupBy(DATE).count().collect()}
-    if per_day:
-        known = {day: v for day, v in _versions(ledger).items() if day in per_day}
+    kept, days = cleaned.get["rows"], sorted(cleaned.get["days"])
+    if days:
+        versions = _versions(ledger)
+        known = {day: versions[day] for day in days if day in versions}
         whole = new
         if known:
             whole = new.unionByName(_read_days(spark, f"{table}/days", known).select(*new.columns))
         _write_days(whole, f"{table}/days", version)
-        written = _read_days(spark, f"{table}/days", dict.fromkeys(per_day, version))
+        written = _read_days(spark, f"{table}/days", dict.fromkeys(days, version))
         _write_days(summarise(written), f"{table}/summaries", version)
-    kept = sum(per_day.values())
     before = max(ledger, key=lambda taken: taken.place).silver_rows if ledger else 0
-    row = (delivery, trips.count(), kept, len(per_day), before + kept, version, sorted(per_day), len(ledger))
+    row = (delivery, offered.get["rows"], kept, len(days), before + kept, version, days, len(ledger))
     spark.createDataFrame([row], LEDGER).coalesce(1).write.mode("append").json(f"{table}/ledger")
     return True
 
