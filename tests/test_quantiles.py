@@ -53,6 +53,26 @@ def test_selection_matches_sorting(spark):
             assert g == want, r
 
 
+def test_two_scans_find_the_ranks_of_distinct_values(spark):
+    rng, read = random.Random(5), spark.sparkContext.accumulator(0)
+    values = [rng.gauss(0, 100) for _ in range(20_000)]
+
+    def counted(value):
+        read.add(1)
+        return (value,)
+
+    df = spark.createDataFrame(spark.sparkContext.parallelize(values, 3).map(counted), "x double")
+    assert quantiles.discrete_quantiles(df, "x", [0.25, 0.75]) == [sorted(values)[4_999], sorted(values)[14_999]]
+    assert read.value == 2 * len(values)
+
+
+@pytest.mark.parametrize("count", [1, 2, 3, 7, 997, 4_999, 5_000, 5_001])
+def test_every_rank_of_a_small_column(spark, count):
+    df = _df(spark, [i / 7 for i in range(count)]).repartition(5)
+    ranks = sorted({1, 2, 3, count // 3, count // 2, count - 1, count} & set(range(1, count + 1)))
+    assert quantiles.ranked_values(df, "x", lambda n, m: ranks) == (count, count, [(r - 1) / 7 for r in ranks])
+
+
 def test_ranks_at_the_edge_of_heavy_values(spark):
     df = spark.range(60_000).selectExpr("cast(id div 20000 as double) x", "id % 30000 y")
     _, ((_, _, xs), (_, _, ys)) = quantiles.ranked_values_many(
