@@ -165,6 +165,24 @@ def test_strict_sketch_quartiles_within_allowed_rank_error(spark, small_dir, scr
     assert set(result.silver.columns) == set(S.SILVER_COLUMNS)
 
 
+def test_strict_counts_come_with_the_writes(spark, small_dir, scratch, monkeypatch):
+    from tripcast.plans import strict
+
+    def refused(df):
+        raise AssertionError("another scan")
+
+    trips = f"{small_dir}/taxi_trips.parquet"
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark.range(1)), "count", refused)
+        result = strict.build_strict_silver(spark, trips, f"{scratch}/silver", work=scratch, relative_error=0.0)
+        patched.setattr(type(spark.range(1)), "first", refused)
+        stage = strict.write_strict_stage(spark, trips, f"{scratch}/again")
+    assert result.passes[-1].rows_out == result.silver.count()
+    report = strict.duplicate_report(spark, small_dir).first()
+    assert (stage.rows_before, stage.rows_after) == (report.rows_before, report.rows_after)
+    assert stage.rows_after == stage.rows.count() == result.passes[0].rows_in
+
+
 def test_outlier_fences_are_pushed_into_the_stage_scan(spark, small_dir, scratch):
     from tripcast import schema as S
     from tripcast.plans.strict import write_strict_stage
