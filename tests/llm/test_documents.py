@@ -96,6 +96,19 @@ def test_benchmark_items_are_found_in_long_texts(spark):
     assert sorted(r.doc_id for r in decontamination.without_items(docs, items).collect()) == [2, 3]
 
 
+@pytest.mark.parametrize("partition", [1, 3, 6, 64])
+def test_smallest_hash_of_every_part_of_the_range(spark, partition):
+    docs = [(1, prose(12, 300), ""), (2, "one", ""), (3, "one two " * 9, ""), (4, "", ""), (5, " .,", ""), (6, None, "")]
+    sketched = spark.createDataFrame(docs, SCHEMA).select("doc_id", decontamination.sketch_of(F.col("text")).alias("sketch"))
+    rows = decontamination.hashes_of(sketched, "doc_id", F.lit(partition).alias("partition"))
+    wanted = {}
+    for r in rows.orderBy("hash").collect():
+        wanted.setdefault((r.doc_id, (r.hash % 2**64) >> (64 - partition)), r.hash)
+    found = rows.where(decontamination.smallest_of_part("before")).collect()
+    assert sorted((r.doc_id, r.hash) for r in found) == sorted((doc, h) for (doc, _), h in wanted.items())
+    assert Counter(r.doc_id for r in rows.collect()) == {1: 296, 2: 1, 3: 2}
+
+
 def test_clean_texts_stay_beside_a_leak_with_the_same_id(spark):
     item = prose(7, 30)
     docs = spark.createDataFrame([(None, item, "leak"), (None, prose(8, 50), "a"), (4, item, "leak"), (4, prose(9, 50), "b")], SCHEMA)

op1_benchmark_decontamination: compare neighbouring hashes after exploding sketches

Symptom: Looking for benchmark items in documents took most of its CPU time in one stage, the one that builds the documents' sketches.
Evidence: On 0.10 GB, 81 of the tasks' JVM CPU seconds were in that stage. Timed alone, sorting the hashes with an interpreted comparator and building a text of bits for every hash took over half of the sketch.
Fix: Hashes are sorted with the built-in sort for numbers and exploded with the hash before them; a shift in the row filter replaces the text of bits. Hashes, sketches and candidates are the same.
Effect: at 0.6 GB of input CPU 684 -> 274 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 53 -> 16 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 5279 -> 1600 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 119 -> 36 s, peak JVM execution memory of a task 72 -> 72 MB; with hot keys, at 0.6 GB of input CPU 335 -> 210 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -52,17 +52,23 @@ def shingles_of(text: Column, join: Callable[[list[Column]], Column]) -> Column:
 
 
 def sketch_of(text: Column) -> Column:
-    """Distinct shingle hashes in order, each with the halvings of the hash range after which it is the smallest of its part.
+    """Distinct shingle hashes in order."""
+    return F.sort_array(shingles_of(text, lambda words: F.xxhash64(*words)))
+
+
+def hashes_of(sketched: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` with each ``hash`` of the column ``sketch`` and the hash ``before`` it, null for the first."""
+    before = F.concat(F.array(F.lit(None).cast("bigint")), "sketch")
+    # Moved on by one place, the hashes before are one longer: that last row has no hash.
+    return sketched.select(*columns, F.inline(F.arrays_zip("sketch", before)).alias("hash", "before")).where("hash IS NOT NULL")
 
-    That is one more than the leading bits it has in common with the hash before it.
-    """
-    def cuts(hashes: Column) -> Column:
-        before = lambda i: F.get(hashes, i - 1)
-        return F.transform(hashes, lambda h, i: F.struct(
-            h.alias("hash"), F.when(i == 0, 0).otherwise(65 - F.length(F.bin(h.bitwiseXOR(before(i))))).alias("cuts"),
-        ))
 
-    return bound(F.array_sort(shingles_of(text, lambda words: F.xxhash64(*words))), cuts)
+def smallest_of_part(before: str) -> Column:
+    """Whether ``hash`` is the smallest of its part once the range of hashes is halved ``partition`` times.
+
+    It is if its leading bits are not those of the hash before it.
+    """
+    return F.expr(f"{before} IS NULL OR shiftrightunsigned(hash ^ {before}, CAST(64 - partition AS INT)) != 0")
 
 
 def items_in_texts(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -70,19 +76,16 @@ def items_in_texts(docs: DataFrame, items: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = new_work_dir(spark, "decontamination")
     asked = items.select(F.xxhash64("text").alias("item_key"), "text").where("text IS NOT NULL").dropDuplicates(["item_key"])
-    asked.select("item_key", sketch_of(F.col("text")).alias("sketch")).select(
-        "item_key", F.size("sketch").alias("item_size"), F.explode("sketch").alias("s")
-    ).select("item_key", "item_size", "s.*").write.parquet(f"{folder}/items")
+    asked_sketches = asked.select("item_key", sketch_of(F.col("text")).alias("sketch"))
+    hashes_of(asked_sketches, "item_key", F.size("sketch").alias("item_size")).withColumnRenamed("before", "item_before").write.parquet(f"{folder}/items")
     item_hashes = spark.read.parquet(f"{folder}/items")
     if item_hashes.count() <= BROADCAST_HASHES:
         item_hashes = F.broadcast(item_hashes)
 
     sketched = docs.select("doc_id", F.xxhash64("text").alias("text_key"), sketch_of(F.col("text")).alias("sketch"))
     partition = F.ceil(F.log2(F.size("sketch") + 1)) + 2
-    kept = sketched.select(
-        "doc_id", "text_key", partition.alias("partition"), F.explode("sketch").alias("s")
-    ).select("doc_id", "text_key", "partition", F.col("s.hash").alias("hash"), F.col("s.cuts").alias("own_cuts"))
-    met = kept.where("own_cuts <= partition").join(item_hashes, "hash").where("cuts <= partition")
+    kept = hashes_of(sketched, "doc_id", "text_key", partition.alias("partition")).where(smallest_of_part("before"))
+    met = kept.join(item_hashes, "hash").where(smallest_of_part("item_before"))
     met.groupBy("doc_id", "text_key", "item_key", "item_size").count().where(
         F.col("count") >= CANDIDATE_SHARE * F.col("item_size")
     ).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "item_key").write.parquet(f"{folder}/candidates")
